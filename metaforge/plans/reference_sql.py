@@ -209,3 +209,148 @@ PLAYER_LIFETIME_STATS_SQL = with_models(f"""
             JOIN dim_deck_archetypes a USING (participant_id) GROUP BY 1, 2)
         QUALIFY row_number() OVER (PARTITION BY player_name ORDER BY n DESC, archetype ASC) = 1
     ) fav USING (player_name)""")
+
+# ---------------------------------------------------------------- suggestions
+
+_LABELLED_MATCHES = """
+labelled_matches AS (
+    SELECT m.match_id, m.participant_id, m.result, f.set_name, f.archetype, o.archetype AS opponent_archetype
+    FROM fct_matches m JOIN participant_facts f USING (participant_id)
+    JOIN dim_deck_archetypes o ON o.participant_id = m.opponent_id
+    WHERE f.archetype IS NOT NULL
+),
+difficult AS (
+    SELECT set_name, archetype, opponent_archetype, count(*)::BIGINT AS total_matches,
+           count(*) FILTER (WHERE result = 'WIN') / count(*) AS win_rate
+    FROM labelled_matches GROUP BY 1, 2, 3
+    HAVING count(*) >= 10 AND count(*) FILTER (WHERE result = 'WIN') / count(*) < 0.5
+),
+participant_cards AS (
+    SELECT lm.match_id, lm.result, lm.set_name, lm.archetype, lm.opponent_archetype, c.card_name,
+           sum(c.quantity) AS qty
+    FROM labelled_matches lm
+    JOIN difficult d ON d.set_name = lm.set_name AND d.archetype = lm.archetype
+                    AND d.opponent_archetype = lm.opponent_archetype
+    JOIN fct_deck_composition c ON c.participant_id = lm.participant_id
+    GROUP BY 1, 2, 3, 4, 5, 6
+),
+card_stats AS (
+    SELECT set_name, archetype, opponent_archetype, card_name,
+           count(DISTINCT match_id) AS sample_size,
+           count(DISTINCT CASE WHEN result = 'WIN' THEN match_id END) AS wins_with,
+           sum(CASE WHEN result = 'WIN' THEN qty END) AS qty_wins
+    FROM participant_cards GROUP BY 1, 2, 3, 4
+),
+matchup_totals AS (
+    SELECT set_name, archetype, opponent_archetype, count(DISTINCT match_id) AS total,
+           count(DISTINCT CASE WHEN result = 'WIN' THEN match_id END) AS total_wins
+    FROM participant_cards GROUP BY 1, 2, 3
+),
+lift AS (
+    SELECT s.set_name, s.archetype, s.opponent_archetype, s.card_name AS suggested_card,
+           s.sample_size::BIGINT AS sample_size,
+           CASE WHEN s.sample_size > 0 THEN (20000 * s.wins_with + s.sample_size) // (2 * s.sample_size) END AS with_h,
+           CASE WHEN t.total - s.sample_size > 0 THEN (20000 * (t.total_wins - s.wins_with) + (t.total - s.sample_size))
+                // (2 * (t.total - s.sample_size)) END AS without_h,
+           CASE WHEN s.wins_with > 0 THEN (20 * s.qty_wins + s.wins_with) // (2 * s.wins_with) END AS qty_t
+    FROM card_stats s JOIN matchup_totals t USING (set_name, archetype, opponent_archetype)
+    WHERE s.sample_size >= 3
+),
+staples AS (
+    SELECT a.archetype, c.card_name, c.card_code, c.card_kind,
+           count(DISTINCT c.participant_id) AS decks_with_card,
+           ((20000 * count(DISTINCT c.participant_id) + any_value(t.n)) // (2 * any_value(t.n)))::DOUBLE / 100 AS inclusion_rate
+    FROM fct_deck_composition c JOIN dim_deck_archetypes a USING (participant_id)
+    JOIN (SELECT archetype, count(*) AS n FROM dim_deck_archetypes GROUP BY 1) t USING (archetype)
+    GROUP BY 1, 2, 3, 4
+),
+arch_max AS (SELECT archetype, card_name, max(inclusion_rate) AS inclusion_rate FROM staples GROUP BY 1, 2),
+used AS (
+    SELECT f.set_name, c.card_name, c.card_code, c.card_kind, count(DISTINCT c.participant_id) AS decks_containing
+    FROM fct_deck_composition c LEFT JOIN participant_facts f USING (participant_id) GROUP BY 1, 2, 3, 4
+),
+global_rates AS (
+    SELECT card_name, min(decks_containing * 100.0 / (SELECT count(*) FROM dim_deck_archetypes))::DOUBLE
+           AS global_inclusion_rate
+    FROM used GROUP BY 1
+),
+kinds AS (SELECT card_name, min(card_kind) AS card_kind FROM dim_cards GROUP BY 1),
+unstapled AS (
+    SELECT l.*, k.card_kind, l.with_h - l.without_h AS score_h
+    FROM lift l JOIN kinds k ON k.card_name = l.suggested_card
+    LEFT JOIN arch_max am ON am.archetype = l.archetype AND am.card_name = l.suggested_card
+    LEFT JOIN global_rates g ON g.card_name = l.suggested_card
+    WHERE (am.inclusion_rate IS NULL OR am.inclusion_rate < 50)
+      AND (g.global_inclusion_rate IS NULL OR g.global_inclusion_rate < 50)
+      AND l.suggested_card NOT IN ('Ember Energy', 'Tide Energy', 'Leaf Energy', 'Spark Energy',
+                                   'Mind Energy', 'Stone Energy', 'Shade Energy', 'Alloy Energy')
+)"""
+
+
+def with_suggestion_stages(select: str) -> str:
+    return "WITH " + MODEL_CTES + "," + _LABELLED_MATCHES + ",\nresult AS (" + select + ")\nSELECT * FROM result"
+
+
+_SUGGESTION_OUT = """set_name, archetype, opponent_archetype, suggested_card, card_kind, sample_size,
+    with_h::DOUBLE / 100 AS win_rate_with_card, without_h::DOUBLE / 100 AS win_rate_without_card,
+    qty_t::DOUBLE / 10 AS suggested_quantity, score_h::DOUBLE / 100 AS relevance_score"""
+
+DIFFICULT_MATCHUPS_SQL = with_suggestion_stages("SELECT * FROM difficult")
+CARD_LIFT_IN_MATCHUPS_SQL = with_suggestion_stages("""
+    SELECT set_name, archetype, opponent_archetype, suggested_card, sample_size,
+           with_h::DOUBLE / 100 AS win_rate_with_card, without_h::DOUBLE / 100 AS win_rate_without_card,
+           qty_t::DOUBLE / 10 AS suggested_quantity
+    FROM lift""")
+CARD_LIFT_WITHOUT_STAPLES_SQL = with_suggestion_stages(f"SELECT {_SUGGESTION_OUT} FROM unstapled")
+MATCHUP_SUGGESTIONS_SQL = with_suggestion_stages(f"""
+    SELECT {_SUGGESTION_OUT} FROM unstapled WHERE score_h > 500
+    QUALIFY row_number() OVER (PARTITION BY set_name, archetype, opponent_archetype
+                               ORDER BY score_h DESC, suggested_card ASC) <= 5""")
+ARCHETYPE_CARD_MAX_INCLUSION_SQL = with_suggestion_stages("SELECT * FROM arch_max")
+GLOBAL_CARD_INCLUSION_SQL = with_suggestion_stages("SELECT * FROM global_rates")
+
+
+# ---------------------------------------------------------------- metric queries
+
+def _over(mart_sql: str, select: str) -> str:
+    """A query over a mart's rows: the mart becomes the CTE ``model``."""
+    body = mart_sql[: mart_sql.rindex("SELECT * FROM result")]
+    return body + ",\nmodel AS (SELECT * FROM result)\n" + select
+
+
+METRICS_ARCHETYPE_STATS_SQL = _over(ARCHETYPE_STATS_SQL, """
+    SELECT archetype, sum(total_matches)::BIGINT AS total_matches, sum(wins)::BIGINT AS total_wins,
+           sum(losses)::BIGINT AS total_losses, sum(ties)::BIGINT AS total_ties, avg(win_rate) AS avg_win_rate
+    FROM model GROUP BY 1""")
+METRICS_MONTHLY_META_SHIFTS_SQL = _over(MONTHLY_META_SHIFTS_SQL, """
+    SELECT tournament_month, sum(archetype_participants)::BIGINT AS archetype_participants,
+           sum(total_participants)::BIGINT AS total_participants, sum(total_matches)::BIGINT AS total_matches,
+           sum(wins)::BIGINT AS total_wins, avg(meta_share) AS avg_meta_share, avg(win_rate) AS avg_win_rate
+    FROM model GROUP BY 1""")
+METRICS_ARCHETYPE_MATCHUPS_SQL = _over(ARCHETYPE_MATCHUPS_SQL, """
+    SELECT p1_archetype, p2_archetype, sum(total_matches)::BIGINT AS total_matches, sum(wins)::BIGINT AS total_wins,
+           sum(losses)::BIGINT AS total_losses, sum(ties)::BIGINT AS total_ties,
+           avg(win_ties_rate) AS win_ties_rate, avg(win_no_ties_rate) AS win_no_ties_rate
+    FROM model GROUP BY 1, 2""")
+METRICS_CARDS_USED_SQL = _over(CARDS_USED_SQL, """
+    SELECT card_name, card_kind, sum(total_used)::BIGINT AS total_used, sum(decks_containing)::BIGINT AS decks_containing
+    FROM model GROUP BY 1, 2""")
+METRICS_CARD_STAPLES_SQL = _over(ARCHETYPE_CARD_STAPLES_SQL, """
+    SELECT archetype, card_name, sum(decks_with_card)::BIGINT AS decks_with_card,
+           sum(total_archetype_decks)::BIGINT AS total_archetype_decks,
+           avg(inclusion_rate) AS avg_inclusion_rate, avg(mean_quantity) AS avg_mean_quantity
+    FROM model GROUP BY 1, 2""")
+METRICS_MATCHUP_SUGGESTIONS_SQL = _over(MATCHUP_SUGGESTIONS_SQL, """
+    SELECT archetype, suggested_card, sum(sample_size)::BIGINT AS sample_size,
+           avg(win_rate_with_card) AS avg_win_rate_with_card, avg(win_rate_without_card) AS avg_win_rate_without_card,
+           avg(relevance_score) AS avg_relevance_score, avg(suggested_quantity) AS avg_suggested_quantity
+    FROM model GROUP BY 1, 2""")
+METRICS_TOURNAMENT_ANALYSIS_SQL = _over(TOURNAMENT_ANALYSIS_SQL, """
+    SELECT format, set_name, sum(player_count)::BIGINT AS player_count, sum(total_matches)::BIGINT AS total_matches
+    FROM model GROUP BY 1, 2""")
+METRICS_DECK_ANALYSIS_SQL = _over(DECK_ANALYSIS_SQL, """
+    SELECT set_name, sum(total_matches)::BIGINT AS total_matches, sum(wins)::BIGINT AS total_wins,
+           sum(losses)::BIGINT AS total_losses, sum(ties)::BIGINT AS total_ties, avg(win_rate) AS avg_win_rate
+    FROM model GROUP BY 1""")
+METRICS_CARDS_SQL = _over(DIM_CARDS_SQL, "SELECT DISTINCT card_id, card_name, card_code, card_kind FROM model")
+METRICS_MATCHES_SQL = _over(FCT_MATCHES_SQL, 'SELECT "round", result, count(*)::BIGINT AS match_count FROM model GROUP BY 1, 2')
