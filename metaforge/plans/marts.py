@@ -152,7 +152,7 @@ def player_lifetime_stats(m: Models) -> DataFrame:
 def like_lower(col: str | Column, pattern: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     p = pattern if isinstance(pattern, Column) else F.lit(pattern)
-    return F.coalesce(F.lower(c).like(p), F.lit(False))
+    return F.coalesce(F.like(F.lower(c), p), F.lit(False))
 
 
 def matches_involving_archetype(m: Models, pattern: str | Column) -> DataFrame:
@@ -190,3 +190,28 @@ def most_played_archetype(m: Models) -> Column:
     """Scalar: the archetype with the most labelled decks, ties to the smallest name."""
     counts = m.dim_deck_archetypes.groupBy("archetype").agg(F.count("*").alias("n"))
     return counts.select(F.min_by("archetype", F.struct(-F.col("n"), F.col("archetype")))).scalar()
+
+
+def most_held_card(m: Models, archetype: str | Column) -> Column:
+    """Scalar: the card name held by most decks of ``archetype``, ties to the smallest name."""
+    value = archetype if isinstance(archetype, Column) else F.lit(archetype)
+    decks = m.dim_deck_archetypes.filter(F.col("archetype") == value).select("participant_id")
+    held = m.fct_deck_composition.join(decks, "participant_id", "left_semi")
+    counts = held.groupBy("card_name").agg(F.count_distinct("participant_id").alias("n"))
+    return counts.select(F.min_by("card_name", F.struct(-F.col("n"), F.col("card_name")))).scalar()
+
+
+def approx_monthly_players(m: Models, relative_error: float = 0.01) -> DataFrame:
+    """Approximate distinct participants and player names per tournament month.
+
+    HyperLogLog++ sketches are built per partition and merged, so no
+    participant or name is shuffled; ``relative_error`` is the sketch's
+    standard error.
+    """
+    dated = m.participant_facts.filter(F.col("tournament_date").isNotNull()).select(
+        tournament_month().alias("tournament_month"), "participant_id", "player_name"
+    )
+    return dated.groupBy("tournament_month").agg(
+        F.approx_count_distinct("participant_id", relative_error).cast("long").alias("participants_estimate"),
+        F.approx_count_distinct("player_name", relative_error).cast("long").alias("players_estimate"),
+    )

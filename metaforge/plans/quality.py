@@ -9,7 +9,7 @@ one's failure count, severity and status; warn-level failures never block.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,7 +105,7 @@ class ModelTables:
             "stg_matches": "fct_matches",
         }
         name = aliases.get(name, name)
-        if hasattr(m, name) and name in type(m).__dict__:
+        if isinstance(getattr(type(m), name, None), cached_property):
             return getattr(m, name)
         if hasattr(marts, name):
             return getattr(marts, name)(m)

@@ -8,7 +8,6 @@ written over a path that the same job reads.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -132,7 +131,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="metaforge-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root) if not spark.sparkContext.getCheckpointDir() else None
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
@@ -140,15 +140,3 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one run's outputs."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists_local(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(local_path(path))
