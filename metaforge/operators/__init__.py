@@ -1,6 +1,6 @@
 """Reusable relational operators, parameterised by column names."""
 
-from metaforge.operators.dedup import latest_per_key, LOAD_ORDER
+from metaforge.operators.dedup import latest_per_key, load_order
 from metaforge.operators.merge import upsert
 from metaforge.operators.sizing import broadcast_if_bounded, row_count_at_most
 from metaforge.operators.classify import classify_baskets
@@ -9,7 +9,7 @@ from metaforge.operators.topk import top_k_per_group
 
 __all__ = [
     "latest_per_key",
-    "LOAD_ORDER",
+    "load_order",
     "upsert",
     "broadcast_if_bounded",
     "row_count_at_most",

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Newest first: greatest load id (text order is time order), then greatest row id.
-LOAD_ORDER = [F.col("_load_id").desc(), F.col("_row_id").desc()]
+def load_order() -> list[Column]:
+    """Newest first: greatest load id (text order is time order), then greatest row id."""
+    return [F.col("_load_id").desc(), F.col("_row_id").desc()]
 
 
 def latest_per_key(
@@ -25,7 +26,7 @@ def latest_per_key(
     that column alone before the per-key ranking, so the result stays
     clustered by it and later joins and aggregations on it need no shuffle.
     """
-    order = order or LOAD_ORDER
+    order = order or load_order()
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     if cluster_by is not None:
         df = df.repartition(cluster_by)
