@@ -19,11 +19,12 @@ def period_intervals(periods: DataFrame, name: str = "set_name", start: str = "r
     the latest period is open-ended (``end`` NULL). The ordering window runs
     over the period table only, which callers bound in size.
     """
-    per_date = periods.filter(F.col(start).isNotNull()).groupBy(F.col(start).alias("_start")).agg(
-        F.min(name).alias(name)
+    w = Window.orderBy("_start", name)
+    dated = periods.filter(F.col(start).isNotNull()).select(F.col(start).alias("_start"), name)
+    firsts = dated.withColumn("_prev", F.lag("_start").over(w)).filter(
+        F.col("_prev").isNull() | (F.col("_prev") != F.col("_start"))
     )
-    w = Window.orderBy("_start")
-    return per_date.withColumn("_end", F.lead("_start").over(w))
+    return firsts.withColumn("_end", F.lead("_start").over(w)).select("_start", name, "_end")
 
 
 def assign_period(

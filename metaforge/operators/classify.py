@@ -10,6 +10,9 @@ from metaforge.operators.sizing import broadcast_if_bounded
 # Rule tables beyond this many rows are joined by shuffle instead of broadcast.
 MAX_BROADCAST_RULES = 200_000
 
+# Rank of a matching rule: higher score first, then smaller rule order.
+_SCORE_SHIFT = 1 << 40
+
 
 def classify_baskets(
     items: DataFrame,
@@ -25,32 +28,36 @@ def classify_baskets(
 
     A rule names one or two items, all required, compared exactly. A two-item
     rule scores 2 and a one-item rule 1; the highest score wins, ties going to
-    the smallest ``order``. Baskets matching no rule get no row, and repeated
-    rules change nothing.
-
-    ``items`` has one row per (basket, item) occurrence; repeats are harmless.
-    When it is clustered by ``basket`` (as the deck models are), the rule
-    match and the per-basket choice run without a shuffle of the items: the
-    rule table is broadcast after a size check, and the second-item test is a
-    left join on (basket, item) over the same clustering.
+    the smallest ``order`` (unique per rule). Baskets matching no rule get no
+    row, and repeated rules change nothing.
+
+    Works as relational division: each rule becomes one row per required
+    item; a basket's distinct items are joined to those rows and a rule holds
+    when all its required items were found. With ``items`` clustered by
+    ``basket`` (as the deck models are) every step runs inside the existing
+    partitions: the rule side is broadcast after a size check, and both
+    aggregations group by the basket. Work per basket is linear in its items.
     """
-    rule_cols = rules.select(
-        F.col(first).alias("_first"), F.col(second).alias("_second"), F.col(order).alias("_order"),
-        *[F.col(c).alias(c) for c in labels],
-    )
-    rule_side, _ = broadcast_if_bounded(rule_cols, MAX_BROADCAST_RULES)
-    held = items.select(basket, F.col(item).alias("_item"))
-    candidates = held.join(rule_side, held["_item"] == rule_side["_first"], "inner").drop("_item", "_first")
-    partner = held.select(F.col(basket).alias("_basket2"), F.col("_item").alias("_item2"))
-    checked = candidates.join(
-        partner,
-        (candidates[basket] == partner["_basket2"]) & (candidates["_second"] == partner["_item2"]),
-        "left",
-    )
-    matched = checked.filter(F.col("_second").isNull() | F.col("_item2").isNotNull()).withColumn(
-        "_score", F.when(F.col("_second").isNull(), F.lit(1)).otherwise(F.lit(2))
+    ranked = rules.select(
+        F.col(order).alias("_order"),
+        F.col(first).alias("_first"),
+        F.col(second).alias("_second"),
+        *[F.col(c) for c in labels],
+    ).withColumn(
+        "_rank",
+        F.when(F.col("_second").isNull(), F.lit(_SCORE_SHIFT)).otherwise(F.lit(0)) + F.col("_order"),
     )
-    best = F.min_by(F.struct(*[F.col(c) for c in labels]), F.struct(-F.col("_score"), F.col("_order")))
-    return matched.groupBy(basket).agg(best.alias("_label")).select(
-        basket, *[F.col("_label")[c].alias(c) for c in labels]
+    needs = ranked.select(
+        "_rank", F.array_distinct(F.array_compact(F.array("_first", "_second"))).alias("_cards")
+    ).select("_rank", F.size("_cards").alias("_needed"), F.explode("_cards").alias("_card"))
+    _, small = broadcast_if_bounded(rules, MAX_BROADCAST_RULES)
+    needs_side = F.broadcast(needs) if small else needs
+    label_side = ranked.select("_rank", *labels)
+    label_side = F.broadcast(label_side) if small else label_side
+
+    held = items.select(basket, F.col(item).alias("_card")).distinct()
+    found = held.join(needs_side, "_card", "inner").groupBy(basket, "_rank", "_needed").agg(
+        F.count("*").alias("_found")
     )
+    best = found.filter(F.col("_found") == F.col("_needed")).groupBy(basket).agg(F.min("_rank").alias("_rank"))
+    return best.join(label_side, "_rank", "inner").select(basket, *labels)

@@ -14,6 +14,7 @@ the participant, and per-tournament counts are aggregated map-side first.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from metaforge.functions.keys import surrogate_key
 from metaforge.operators.asof import assign_period
 from metaforge.operators.classify import classify_baskets
 from metaforge.operators.dedup import latest_per_key
-from metaforge.sources.tables import RawTables
+from metaforge.sources.tables import RawTables, fresh_dir
 
 # The card kind whose printings are told apart by their code.
 CODED_KIND = "creature"
@@ -40,12 +41,16 @@ class Models:
     def from_dir(cls, spark, base: str) -> "Models":
         return cls(RawTables.load(spark, base))
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Hook for frames that many results share; plain models keep them lazy."""
+        return df
+
     # ---------------------------------------------------------------- tournaments
     @cached_property
     def dim_tournaments(self) -> DataFrame:
         """One typed row per event page, newest load winning."""
         latest = latest_per_key(self.raw.tournaments, ["tournament_page"])
-        return latest.select(
+        return self._keep(latest.select(
             surrogate_key("tournament_page").alias("tournament_id"),
             F.col("tournament_page").alias("tournament_url"),
             date_before_t("data_date", strict=False).alias("tournament_date"),
@@ -54,7 +59,7 @@ class Models:
             F.col("data_format").alias("format"),
             F.col("data_players").try_cast("int").alias("player_count"),
             F.col("data_winner").alias("winner_name"),
-        )
+        ))
 
     @cached_property
     def dim_sets(self) -> DataFrame:
@@ -70,14 +75,14 @@ class Models:
     def tournament_periods(self) -> DataFrame:
         """tournament_id, tournament_date and the release period in force on that date."""
         events = self.dim_tournaments.select("tournament_id", "tournament_date")
-        return assign_period(events, self.raw.releases.select("set_name", "release_date"))
+        return self._keep(assign_period(events, self.raw.releases.select("set_name", "release_date")))
 
     # ---------------------------------------------------------------- decks
     @cached_property
     def latest_decks(self) -> DataFrame:
         """Newest deck row per participant, hashed on participant_id."""
         keyed = self.raw.decks.withColumn("participant_id", surrogate_key("player", "tournament"))
-        return latest_per_key(keyed, ["participant_id"])
+        return self._keep(latest_per_key(keyed, ["participant_id"]))
 
     @cached_property
     def dim_participants(self) -> DataFrame:
@@ -108,9 +113,9 @@ class Models:
             F.col("kind").alias("card_kind"),
             staged_code.alias("card_code"),
         ).agg(F.sum("quantity").cast("long").alias("quantity"))
-        return summed.withColumn(
+        return self._keep(summed.withColumn(
             "card_entry_id", surrogate_key("source_participant_id", "card_name", "card_kind", "card_code")
-        )
+        ))
 
     @cached_property
     def stg_deck_cards(self) -> DataFrame:
@@ -136,7 +141,7 @@ class Models:
     def dim_deck_archetypes(self) -> DataFrame:
         """Archetype and sub-archetype of each deck that matches a rule."""
         names = self.deck_lines.select("participant_id", F.col("name").alias("card_name"))
-        return classify_baskets(names, self.raw.rules)
+        return self._keep(classify_baskets(names, self.raw.rules))
 
     # ---------------------------------------------------------------- matches
     @cached_property
@@ -147,7 +152,7 @@ class Models:
             "participant_id", surrogate_key("p1", "tournament")
         )
         latest = latest_per_key(keyed, ["match_id"], cluster_by="participant_id")
-        return latest.select(
+        return self._keep(latest.select(
             "match_id",
             surrogate_key("tournament").alias("tournament_id"),
             "participant_id",
@@ -157,7 +162,7 @@ class Models:
             F.col("p1").alias("player_name"),
             F.col("p2").alias("opponent_name"),
             "result",
-        )
+        ))
 
     @cached_property
     def match_counts(self) -> DataFrame:
@@ -169,7 +174,7 @@ class Models:
     def participant_facts(self) -> DataFrame:
         """Each participant with its period, tournament date and label (NULL when unlabelled)."""
         periods = self.tournament_periods.select("tournament_id", "tournament_date", "set_name")
-        return (
+        return self._keep(
             self.dim_participants.select("participant_id", "tournament_id", "player_name", "tournament_url")
             .join(periods, "tournament_id", "left")
             .join(self.dim_deck_archetypes, "participant_id", "left")
@@ -185,6 +190,29 @@ class Models:
         return self.dim_deck_archetypes.select(F.count("*")).scalar()
 
 
+class MaterializedModels(Models):
+    """Models whose shared frames are computed once per instance and written out.
+
+    For jobs that use the same deduplicated, classified and staged tables in
+    many branches (the suggestion chain, the quality checks), recomputing them
+    per branch would repeat the largest shuffles many times. Each shared frame
+    is written once as Parquet to a fresh folder under the session's
+    checkpoint root and read back, which also cuts the lineage.
+    """
+
+    def __init__(self, raw: RawTables):
+        super().__init__(raw)
+        self._folder: str | None = None
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        spark = df.sparkSession
+        if self._folder is None:
+            self._folder = fresh_dir(spark, "shared-models")
+        path = f"{self._folder}/{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+
 def count_results(grouped, prefix: str = "") -> DataFrame:
     """The four match counts of a grouped frame of match rows."""
     return grouped.agg(

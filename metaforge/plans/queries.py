@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from metaforge.plans import ingest as ingest_job
 from metaforge.plans import loads, marts, metrics, quality, rebuild, suggestions
-from metaforge.plans.models import Models
+from metaforge.plans.models import MaterializedModels, Models
 from metaforge.sources import pages as P
 from metaforge.sources.tables import RawTables, fresh_dir, read_raw
 from metaforge.streaming import archetype_stats as stream_stats
@@ -22,9 +22,15 @@ from metaforge.streaming import match_upsert
 
 
 def _models(spark: SparkSession, base: str) -> Models:
+    """Lazy models: one plan per result, for results that read each model once."""
     return Models.from_dir(spark, base)
 
 
+def _shared(spark: SparkSession, base: str) -> Models:
+    """Models whose shared frames are checkpointed once, for results that read them in many branches."""
+    return MaterializedModels.from_dir(spark, base)
+
+
 def _pages(spark: SparkSession, base: str) -> DataFrame:
     return read_raw(spark, base, "fetched_pages")
 
@@ -297,11 +303,11 @@ def _tables(spark: SparkSession, base: str) -> quality.ModelTables:
 
 
 def check_not_null(spark: SparkSession, base: str) -> DataFrame:
-    return quality.check_not_null(_tables(spark, base))
+    return quality.check_not_null(quality.ModelTables(_shared(spark, base)))
 
 
 def check_unique(spark: SparkSession, base: str) -> DataFrame:
-    return quality.check_unique(_tables(spark, base))
+    return quality.check_unique(quality.ModelTables(_shared(spark, base)))
 
 
 def check_accepted_values(spark: SparkSession, base: str) -> DataFrame:

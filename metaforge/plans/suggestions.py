@@ -36,38 +36,46 @@ BASIC_ENERGIES = [
 MATCHUP = ["set_name", "archetype", "opponent_archetype"]
 
 
-def _labelled_match_rows(m: Models) -> DataFrame:
-    """Match rows with both sides labelled: participant, period, both archetypes, result."""
+def matchup_counts(m: Models) -> DataFrame:
+    """Per participant and matchup, both sides labelled: match rows ``n`` and wins ``w``.
+
+    Match rows are first reduced to (participant, opponent) pairs inside the
+    partitions of the match table, labelled on the player's side there, and
+    only the pairs move to meet the opponent labels. The result is hashed on
+    ``participant_id`` so the deck side joins it without another shuffle.
+    """
+    pairs = m.fct_matches.groupBy("participant_id", "opponent_id").agg(
+        F.count("*").alias("n"), F.count_if(F.col("result") == "WIN").alias("w")
+    )
     mine = m.labelled_participants.select("participant_id", "set_name", "archetype")
     theirs = m.dim_deck_archetypes.select(
         F.col("participant_id").alias("opponent_id"), F.col("archetype").alias("opponent_archetype")
     )
-    return (
-        m.fct_matches.select("match_id", "participant_id", "opponent_id", "result")
-        .join(mine, "participant_id", "inner")
-        .join(theirs, "opponent_id", "inner")
+    labelled = pairs.join(mine, "participant_id", "inner").join(theirs, "opponent_id", "inner")
+    return labelled.repartition("participant_id").groupBy("participant_id", *MATCHUP).agg(
+        F.sum("n").cast("long").alias("n"), F.sum("w").cast("long").alias("w")
     )
 
 
-def difficult_matchups(m: Models, min_matches: int = 10, max_rate: float = 0.5) -> DataFrame:
-    """Matchups with at least ``min_matches`` rows and a win fraction below ``max_rate``."""
-    rows = _labelled_match_rows(m)
-    grouped = rows.groupBy(*MATCHUP).agg(
-        F.count("*").alias("total_matches"), F.count_if(F.col("result") == "WIN").alias("_wins")
+def _difficult(counts: DataFrame, min_matches: int, max_rate: float) -> DataFrame:
+    grouped = counts.groupBy(*MATCHUP).agg(
+        F.sum("n").cast("long").alias("total_matches"), F.sum("w").cast("long").alias("_wins")
     )
     return grouped.withColumn("win_rate", F.col("_wins") / F.col("total_matches")).filter(
         (F.col("total_matches") >= min_matches) & (F.col("win_rate") < max_rate)
     ).select(*MATCHUP, "total_matches", "win_rate")
 
 
+def difficult_matchups(m: Models, min_matches: int = 10, max_rate: float = 0.5) -> DataFrame:
+    """Matchups with at least ``min_matches`` rows and a win fraction below ``max_rate``."""
+    return _difficult(matchup_counts(m), min_matches, max_rate)
+
+
 def _lift_hundredths(m: Models, min_matches: int, max_rate: float, min_sample: int) -> DataFrame:
     """Card lift per (matchup, card name) with rates kept in exact hundredths."""
-    hard = difficult_matchups(m, min_matches, max_rate).filter(F.col("set_name").isNotNull()).select(*MATCHUP)
-    rows = _labelled_match_rows(m).join(hard, MATCHUP, "left_semi")
-    # Per participant and matchup: its match rows and wins (match_id is unique).
-    per_participant = rows.groupBy("participant_id", *MATCHUP).agg(
-        F.count("*").alias("n"), F.count_if(F.col("result") == "WIN").alias("w")
-    )
+    counts = matchup_counts(m)
+    hard = _difficult(counts, min_matches, max_rate).filter(F.col("set_name").isNotNull()).select(*MATCHUP)
+    per_participant = counts.join(hard, MATCHUP, "left_semi")
     # Per participant and card name: printings summed.
     deck = m.fct_deck_composition.groupBy("participant_id", "card_name").agg(
         F.sum("quantity").cast("long").alias("qty")
