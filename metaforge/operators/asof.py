@@ -41,9 +41,10 @@ def assign_period(
     period. Every event row is kept.
     """
     intervals = period_intervals(periods, name, start)
-    small, hinted = broadcast_if_bounded(intervals, MAX_BROADCAST_PERIODS)
+    _, hinted = broadcast_if_bounded(periods, MAX_BROADCAST_PERIODS)
     d = F.col(date_col)
     if hinted:
+        small = F.broadcast(intervals)
         cond = (d >= small["_start"]) & (small["_end"].isNull() | (d < small["_end"]))
         return events.join(small, cond, "left").drop("_start", "_end")
     # Bucket both sides by year so the range test runs inside an equi-join.

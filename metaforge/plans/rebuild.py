@@ -3,13 +3,17 @@
 Layers are written in dependency order, and each layer is built from the
 tables the previous layer wrote, not from its plan: the marts read the
 written dimensions and facts, so the deduplication, staging and
-classification run once per build and the lineage stays short. The quality
-report runs last over the written tables and is written beside them.
+classification run once per build and the lineage stays short. Models of
+one layer do not depend on each other, so their write jobs run concurrently.
+The quality report runs last over the written tables and is written beside
+them.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,15 +84,22 @@ class StoredModels(Models):
         return self._read("tournament_periods")
 
 
-def rebuild(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFrame:
+def write_layer(frames: dict[str, Callable[[], DataFrame]], out: str, workers: int = 4) -> None:
+    """Write independent models concurrently; each is one Spark job submitted from its own thread."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(frames)))) as pool:
+        futures = [pool.submit(lambda n=name, build=build: write_table(build(), f"{out}/{n}"))
+                   for name, build in frames.items()]
+        for f in futures:
+            f.result()
+
+
+def rebuild(spark: SparkSession, raw: RawTables, out_dir: str, workers: int = 4) -> DataFrame:
     """Rebuild every model under ``out_dir``; returns (model, rows) read back from the build."""
     out = out_dir.rstrip("/")
     built = Models(raw)
-    for name in BASE_MODELS:
-        write_table(getattr(built, name), f"{out}/{name}")
+    write_layer({name: (lambda n=name: getattr(built, n)) for name in BASE_MODELS}, out, workers)
     stored = StoredModels(spark, raw, out)
-    for name, builder in MART_BUILDERS.items():
-        write_table(builder(stored), f"{out}/{name}")
+    write_layer({name: (lambda b=builder: b(stored)) for name, builder in MART_BUILDERS.items()}, out, workers)
     tables = quality.ModelTables(stored, {name: spark.read.parquet(f"{out}/{name}") for name in MART_BUILDERS})
     write_table(quality.quality_report(tables), f"{out}/quality_report")
     summary = None
