@@ -41,7 +41,7 @@ class Models:
     def from_dir(cls, spark, base: str) -> "Models":
         return cls(RawTables.load(spark, base))
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
         """Hook for frames that many results share; plain models keep them lazy."""
         return df
 
@@ -50,7 +50,7 @@ class Models:
     def dim_tournaments(self) -> DataFrame:
         """One typed row per event page, newest load winning."""
         latest = latest_per_key(self.raw.tournaments, ["tournament_page"])
-        return self._keep(latest.select(
+        return self._keep("dim_tournaments", latest.select(
             surrogate_key("tournament_page").alias("tournament_id"),
             F.col("tournament_page").alias("tournament_url"),
             date_before_t("data_date", strict=False).alias("tournament_date"),
@@ -75,14 +75,14 @@ class Models:
     def tournament_periods(self) -> DataFrame:
         """tournament_id, tournament_date and the release period in force on that date."""
         events = self.dim_tournaments.select("tournament_id", "tournament_date")
-        return self._keep(assign_period(events, self.raw.releases.select("set_name", "release_date")))
+        return self._keep("tournament_periods", assign_period(events, self.raw.releases.select("set_name", "release_date")))
 
     # ---------------------------------------------------------------- decks
     @cached_property
     def latest_decks(self) -> DataFrame:
         """Newest deck row per participant, hashed on participant_id."""
         keyed = self.raw.decks.withColumn("participant_id", surrogate_key("player", "tournament"))
-        return self._keep(latest_per_key(keyed, ["participant_id"]))
+        return self._keep("latest_decks", latest_per_key(keyed, ["participant_id"]))
 
     @cached_property
     def dim_participants(self) -> DataFrame:
@@ -113,7 +113,7 @@ class Models:
             F.col("kind").alias("card_kind"),
             staged_code.alias("card_code"),
         ).agg(F.sum("quantity").cast("long").alias("quantity"))
-        return self._keep(summed.withColumn(
+        return self._keep("deck_cards", summed.withColumn(
             "card_entry_id", surrogate_key("source_participant_id", "card_name", "card_kind", "card_code")
         ))
 
@@ -137,11 +137,16 @@ class Models:
             "card_name", "card_code", "card_kind",
         )
 
+    @cached_property
+    def classified_decks(self) -> DataFrame:
+        """Archetype and sub-archetype of each deck that matches a rule, by the rules."""
+        names = self.deck_lines.select("participant_id", F.col("name").alias("card_name"))
+        return self._keep("dim_deck_archetypes", classify_baskets(names, self.raw.rules))
+
     @cached_property
     def dim_deck_archetypes(self) -> DataFrame:
         """Archetype and sub-archetype of each deck that matches a rule."""
-        names = self.deck_lines.select("participant_id", F.col("name").alias("card_name"))
-        return self._keep(classify_baskets(names, self.raw.rules))
+        return self.classified_decks
 
     # ---------------------------------------------------------------- matches
     @cached_property
@@ -152,7 +157,7 @@ class Models:
             "participant_id", surrogate_key("p1", "tournament")
         )
         latest = latest_per_key(keyed, ["match_id"], cluster_by="participant_id")
-        return self._keep(latest.select(
+        return self._keep("fct_matches", latest.select(
             "match_id",
             surrogate_key("tournament").alias("tournament_id"),
             "participant_id",
@@ -175,9 +180,10 @@ class Models:
         """Each participant with its period, tournament date and label (NULL when unlabelled)."""
         periods = self.tournament_periods.select("tournament_id", "tournament_date", "set_name")
         return self._keep(
+            "participant_facts",
             self.dim_participants.select("participant_id", "tournament_id", "player_name", "tournament_url")
             .join(periods, "tournament_id", "left")
-            .join(self.dim_deck_archetypes, "participant_id", "left")
+            .join(self.classified_decks, "participant_id", "left")
         )
 
     @cached_property
@@ -191,27 +197,38 @@ class Models:
 
 
 class MaterializedModels(Models):
-    """Models whose shared frames are computed once per instance and written out.
-
-    For jobs that use the same deduplicated, classified and staged tables in
-    many branches (the suggestion chain, the quality checks), recomputing them
-    per branch would repeat the largest shuffles many times. Each shared frame
-    is written once as Parquet to a fresh folder under the session's
-    checkpoint root and read back, which also cuts the lineage.
+    """Models whose hub frames are computed once per instance and written out.
+
+    For jobs that read the same classified participants and staged cards in
+    many branches (the suggestion chain, the broad quality checks),
+    recomputing them per branch would repeat the deck deduplication and the
+    classification many times. The participant hub (with its label) and the
+    staged cards are written once as Parquet under the session's checkpoint
+    root and read back, which also cuts the lineage; labels are then read off
+    the hub, so classification runs exactly once.
     """
 
+    SHARED = frozenset({"participant_facts", "deck_cards"})
+
     def __init__(self, raw: RawTables):
         super().__init__(raw)
         self._folder: str | None = None
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        if name not in self.SHARED:
+            return df
         spark = df.sparkSession
         if self._folder is None:
             self._folder = fresh_dir(spark, "shared-models")
-        path = f"{self._folder}/{uuid.uuid4().hex[:8]}"
+        path = f"{self._folder}/{name}"
         df.write.parquet(path)
         return spark.read.parquet(path)
 
+    @cached_property
+    def dim_deck_archetypes(self) -> DataFrame:
+        return self.participant_facts.filter(F.col("archetype").isNotNull()).select(
+            "participant_id", "archetype", "sub_archetype")
+
 
 def count_results(grouped, prefix: str = "") -> DataFrame:
     """The four match counts of a grouped frame of match rows."""

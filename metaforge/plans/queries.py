@@ -208,19 +208,19 @@ def decks_with_card_in_archetype(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- suggestions
 
 def difficult_matchups(spark: SparkSession, base: str) -> DataFrame:
-    return suggestions.difficult_matchups(_models(spark, base))
+    return suggestions.difficult_matchups(_shared(spark, base))
 
 
 def card_lift_in_matchups(spark: SparkSession, base: str) -> DataFrame:
-    return suggestions.card_lift_in_matchups(_models(spark, base))
+    return suggestions.card_lift_in_matchups(_shared(spark, base))
 
 
 def card_lift_without_staples(spark: SparkSession, base: str) -> DataFrame:
-    return suggestions.card_lift_without_staples(_models(spark, base))
+    return suggestions.card_lift_without_staples(_shared(spark, base))
 
 
 def matchup_suggestions(spark: SparkSession, base: str) -> DataFrame:
-    return suggestions.matchup_suggestions(_models(spark, base))
+    return suggestions.matchup_suggestions(_shared(spark, base))
 
 
 def archetype_card_max_inclusion(spark: SparkSession, base: str) -> DataFrame:
@@ -262,7 +262,7 @@ def metrics_card_staples(spark: SparkSession, base: str) -> DataFrame:
 
 
 def metrics_matchup_suggestions(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.metrics_matchup_suggestions(_models(spark, base))
+    return metrics.metrics_matchup_suggestions(_shared(spark, base))
 
 
 def metrics_tournament_analysis(spark: SparkSession, base: str) -> DataFrame:
@@ -307,7 +307,7 @@ def check_not_null(spark: SparkSession, base: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, base: str) -> DataFrame:
-    return quality.check_unique(quality.ModelTables(_shared(spark, base)))
+    return quality.check_unique(_tables(spark, base))
 
 
 def check_accepted_values(spark: SparkSession, base: str) -> DataFrame:

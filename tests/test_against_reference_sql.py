@@ -62,3 +62,21 @@ def test_matches_reference_sql(engines, dataset, name):
 def test_suggestions_not_empty(engines):
     models, _con = engines["sf0.01"]
     assert S.matchup_suggestions(models).count() > 0
+
+
+SHARED_CASES = ["difficult_matchups", "card_lift_in_matchups", "card_lift_without_staples", "matchup_suggestions",
+                "metrics_matchup_suggestions", "classify_decks", "fct_deck_composition", "archetype_stats"]
+
+
+@pytest.fixture(scope="module")
+def shared_engine(spark, root):
+    from metaforge.plans.models import MaterializedModels
+    return MaterializedModels.from_dir(spark, f"{root}/sf0.01"), duckdb_over(f"{root}/sf0.01")
+
+
+@pytest.mark.parametrize("name", SHARED_CASES)
+def test_materialized_models_match_reference_sql(shared_engine, name):
+    build, sql = CASES[name]
+    models, con = shared_engine
+    problem = diff(build(models), con, sql)
+    assert problem is None, problem
