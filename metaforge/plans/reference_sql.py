@@ -354,3 +354,145 @@ METRICS_DECK_ANALYSIS_SQL = _over(DECK_ANALYSIS_SQL, """
     FROM model GROUP BY 1""")
 METRICS_CARDS_SQL = _over(DIM_CARDS_SQL, "SELECT DISTINCT card_id, card_name, card_code, card_kind FROM model")
 METRICS_MATCHES_SQL = _over(FCT_MATCHES_SQL, 'SELECT "round", result, count(*)::BIGINT AS match_count FROM model GROUP BY 1, 2')
+
+
+# ---------------------------------------------------------------- loads
+
+def _newest_per_key(table: str, keys: str) -> str:
+    return (f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {keys} "
+            f"ORDER BY _load_id DESC, _row_id DESC) AS rn FROM {table}) WHERE rn = 1")
+
+
+MERGE_TOURNAMENT_LOADS_SQL = _newest_per_key("tournaments", "tournament_page")
+MERGE_STANDINGS_LOADS_SQL = _newest_per_key("tournament_participants", "tournament_link, name")
+MERGE_MATCH_LOADS_SQL = _newest_per_key("participant_matches", 'tournament, "round", p1')
+MERGE_DECK_LOADS_SQL = _newest_per_key("participant_deck", "tournament, player")
+DECK_CARD_ROWS_SQL = f"""
+    SELECT parent_row_id, (pos - 1)::INTEGER AS position, line.name AS name, line.code AS code,
+           line.quantity AS quantity, line.kind AS kind
+    FROM (SELECT _row_id AS parent_row_id, unnest(decklist) AS line, generate_subscripts(decklist, 1) AS pos
+          FROM ({MERGE_DECK_LOADS_SQL}))"""
+SELECT_EVENT_MONTH_SQL = """
+    WITH dated AS (SELECT *, try_strptime(split_part(date, 'T', 1), '%Y-%m-%d')::DATE AS d FROM tournaments),
+         latest AS (SELECT date_trunc('month', max(d))::DATE AS m FROM dated)
+    SELECT dated.* EXCLUDE (d) FROM dated, latest
+    WHERE dated.d >= latest.m AND dated.d < (latest.m + INTERVAL 1 MONTH)::DATE"""
+
+
+# ---------------------------------------------------------------- serving and ad-hoc analyses
+
+_TOP_ARCHETYPE = """top AS (
+    SELECT archetype FROM dim_deck_archetypes GROUP BY 1 ORDER BY count(*) DESC, archetype ASC LIMIT 1)"""
+
+SMOKE_ARCHETYPE_WIN_RATE_SQL = _over(ARCHETYPE_STATS_SQL, f""", {_TOP_ARCHETYPE}
+    SELECT archetype, avg(win_rate) AS avg_win_rate FROM model WHERE archetype = (SELECT archetype FROM top)
+    GROUP BY 1""")
+SMOKE_TOP_STAPLES_SQL = _over(ARCHETYPE_CARD_STAPLES_SQL, f""", {_TOP_ARCHETYPE}
+    SELECT card_name, avg(inclusion_rate) AS avg_inclusion_rate FROM model
+    WHERE archetype = (SELECT archetype FROM top)
+    GROUP BY 1 ORDER BY avg_inclusion_rate DESC, card_name ASC LIMIT 10""")
+SMOKE_TOP_MATCHUPS_SQL = _over(ARCHETYPE_MATCHUPS_SQL, f""", {_TOP_ARCHETYPE}
+    SELECT p1_archetype, avg(win_no_ties_rate) AS win_no_ties_rate FROM model
+    WHERE p2_archetype = (SELECT archetype FROM top)
+    GROUP BY 1 ORDER BY win_no_ties_rate DESC, p1_archetype ASC LIMIT 5""")
+MATCHES_INVOLVING_ARCHETYPE_SQL = with_models(f"""
+    WITH {_TOP_ARCHETYPE},
+    pattern AS (SELECT '%' || lower(archetype) || '%' AS p FROM top)
+    SELECT m.match_id, m.participant_id, m.opponent_id, m.result, a.archetype AS player_archetype,
+           o.archetype AS opponent_archetype
+    FROM fct_matches m LEFT JOIN dim_deck_archetypes a ON a.participant_id = m.participant_id
+    LEFT JOIN dim_deck_archetypes o ON o.participant_id = m.opponent_id
+    WHERE lower(a.archetype) LIKE (SELECT p FROM pattern) OR lower(o.archetype) LIKE (SELECT p FROM pattern)""")
+DECKS_WITH_CARD_IN_ARCHETYPE_SQL = with_models(f"""
+    WITH {_TOP_ARCHETYPE},
+    pattern AS (SELECT '%' || lower(archetype) || '%' AS p FROM top),
+    card AS (
+        SELECT c.card_name FROM fct_deck_composition c JOIN dim_deck_archetypes a USING (participant_id)
+        WHERE a.archetype = (SELECT archetype FROM top)
+        GROUP BY 1 ORDER BY count(DISTINCT c.participant_id) DESC, c.card_name ASC LIMIT 1),
+    chosen AS (
+        SELECT a.participant_id FROM dim_deck_archetypes a
+        WHERE lower(a.archetype) LIKE (SELECT p FROM pattern)
+          AND EXISTS (SELECT 1 FROM fct_deck_composition c
+                      WHERE c.participant_id = a.participant_id AND c.card_name = (SELECT card_name FROM card)))
+    SELECT c.participant_id, c.card_name FROM fct_deck_composition c JOIN chosen USING (participant_id)""")
+
+
+# ---------------------------------------------------------------- quality checks
+
+def _select_of(sql: str) -> str:
+    """The defining query of a wrapped model or mart constant."""
+    start = sql.index("result AS (") + len("result AS (")
+    return sql[start: sql.rindex(")\nSELECT * FROM result")]
+
+
+_MART_SQL = {
+    "archetype_stats": ARCHETYPE_STATS_SQL,
+    "archetype_matchups": ARCHETYPE_MATCHUPS_SQL,
+    "cards_used": CARDS_USED_SQL,
+    "archetype_card_staples": ARCHETYPE_CARD_STAPLES_SQL,
+    "deck_analysis": DECK_ANALYSIS_SQL,
+    "tournament_analysis": TOURNAMENT_ANALYSIS_SQL,
+    "monthly_meta_shifts": MONTHLY_META_SHIFTS_SQL,
+    "player_lifetime_stats": PLAYER_LIFETIME_STATS_SQL,
+    "matchup_suggestions": MATCHUP_SUGGESTIONS_SQL,
+}
+
+ALL_MODEL_CTES = (
+    MODEL_CTES + "," + _LABELLED_MATCHES + ",\n"
+    + "stg_tournaments AS (SELECT * FROM dim_tournaments),\n"
+    + "stg_participants AS (SELECT * FROM dim_participants),\n"
+    + "stg_matches AS (SELECT * FROM fct_matches),\n"
+    + ",\n".join(f"{name} AS ({_select_of(sql)})" for name, sql in _MART_SQL.items())
+)
+
+
+def _with_all(select: str) -> str:
+    return "WITH " + ALL_MODEL_CTES + "\n" + select
+
+
+def _checks_sql():
+    from metaforge.plans.quality import ACCEPTED_VALUES, NOT_NULL, RELATIONSHIPS, UNIQUE, UNIQUE_COMBINATIONS
+
+    not_null = " UNION ALL ".join(
+        f"SELECT '{model}' AS model, '{col}' AS column_name, count(*) FILTER (WHERE {col} IS NULL)::BIGINT AS failing_rows FROM {model}"
+        for model, cols in NOT_NULL for col in cols
+    )
+    unique = " UNION ALL ".join(
+        f"SELECT '{model}' AS model, '{col}' AS column_name, {col}::VARCHAR AS value, count(*)::BIGINT AS occurrences "
+        f"FROM {model} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1"
+        for model, col in UNIQUE
+    )
+    accepted = " UNION ALL ".join(
+        f"SELECT '{model}' AS model, '{col}' AS column_name, {col} AS value, count(*)::BIGINT AS failing_rows "
+        f"FROM {model} WHERE {col} IS NOT NULL AND {col} NOT IN ({', '.join(repr(v) for v in values)}) GROUP BY {col}"
+        for model, col, values in ACCEPTED_VALUES
+    )
+    relationships = " UNION ALL ".join(
+        f"SELECT '{child}' AS child, '{col}' AS column_name, c.{col} AS value, count(*)::BIGINT AS failing_rows, "
+        f"'{severity}' AS severity FROM {child} c WHERE c.{col} IS NOT NULL AND c.{col} NOT IN "
+        f"(SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL) GROUP BY c.{col}"
+        for child, col, parent, pcol, severity in RELATIONSHIPS
+    )
+    combos = " UNION ALL ".join(
+        f"SELECT '{model}' AS model, concat_ws('|', {', '.join(f'coalesce({c}::VARCHAR, {chr(39)}{chr(39)})' for c in cols)}) "
+        f"AS combination, count(*)::BIGINT AS occurrences FROM {model} GROUP BY {', '.join(cols)} HAVING count(*) > 1"
+        for model, cols in UNIQUE_COMBINATIONS
+    )
+    return not_null, unique, accepted, relationships, combos
+
+
+_NN, _UQ, _AV, _REL, _COMBO = _checks_sql()
+CHECK_NOT_NULL_SQL = _with_all(_NN)
+CHECK_UNIQUE_SQL = _with_all(_UQ)
+CHECK_ACCEPTED_VALUES_SQL = _with_all(_AV)
+CHECK_RELATIONSHIPS_SQL = _with_all(_REL)
+CHECK_UNIQUE_COMBINATIONS_SQL = _with_all(_COMBO)
+CHECK_NONCREATURE_CODES_ABSENT_SQL = _with_all(
+    "SELECT card_name, card_kind, card_code FROM stg_deck_cards "
+    "WHERE card_kind IN ('trainer', 'energy') AND card_code IS NOT NULL")
+CHECK_CREATURE_CODES_PRESENT_SQL = _with_all(
+    "SELECT card_name, card_kind, card_code FROM stg_deck_cards WHERE card_kind = 'creature' AND card_code IS NULL")
+CHECK_SINGLE_CARD_IDENTITY_SQL = _with_all(
+    "SELECT card_name, card_kind, count(DISTINCT card_id)::BIGINT AS card_id_count FROM dim_cards "
+    "WHERE card_kind IN ('trainer', 'energy') GROUP BY 1, 2 HAVING count(DISTINCT card_id) > 1")

@@ -80,3 +80,35 @@ def test_materialized_models_match_reference_sql(shared_engine, name):
     models, con = shared_engine
     problem = diff(build(models), con, sql)
     assert problem is None, problem
+
+
+JOB_CASES = {
+    "merge_tournament_loads": R.MERGE_TOURNAMENT_LOADS_SQL,
+    "merge_standings_loads": R.MERGE_STANDINGS_LOADS_SQL,
+    "merge_match_loads": R.MERGE_MATCH_LOADS_SQL,
+    "merge_deck_loads": R.MERGE_DECK_LOADS_SQL,
+    "deck_card_rows": R.DECK_CARD_ROWS_SQL,
+    "select_event_month": R.SELECT_EVENT_MONTH_SQL,
+    "smoke_archetype_win_rate": R.SMOKE_ARCHETYPE_WIN_RATE_SQL,
+    "smoke_top_staples": R.SMOKE_TOP_STAPLES_SQL,
+    "smoke_top_matchups": R.SMOKE_TOP_MATCHUPS_SQL,
+    "matches_involving_archetype": R.MATCHES_INVOLVING_ARCHETYPE_SQL,
+    "decks_with_card_in_archetype": R.DECKS_WITH_CARD_IN_ARCHETYPE_SQL,
+    "check_not_null": R.CHECK_NOT_NULL_SQL,
+    "check_unique": R.CHECK_UNIQUE_SQL,
+    "check_accepted_values": R.CHECK_ACCEPTED_VALUES_SQL,
+    "check_relationships": R.CHECK_RELATIONSHIPS_SQL,
+    "check_unique_combinations": R.CHECK_UNIQUE_COMBINATIONS_SQL,
+    "check_noncreature_codes_absent": R.CHECK_NONCREATURE_CODES_ABSENT_SQL,
+    "check_creature_codes_present": R.CHECK_CREATURE_CODES_PRESENT_SQL,
+    "check_single_card_identity": R.CHECK_SINGLE_CARD_IDENTITY_SQL,
+}
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+@pytest.mark.parametrize("name", list(JOB_CASES))
+def test_jobs_match_reference_sql(spark, root, dataset, name):
+    from metaforge.plans import queries
+    con = duckdb_over(f"{root}/{dataset}")
+    problem = diff(getattr(queries, name)(spark, f"{root}/{dataset}"), con, JOB_CASES[name])
+    assert problem is None, problem
