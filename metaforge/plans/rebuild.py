@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from metaforge.plans import marts, quality, suggestions
 from metaforge.plans.models import Models
-from metaforge.sources.tables import RawTables, write_table
+from metaforge.sources.tables import RawTables, register_view, write_table
 
 # Dimensions and facts, written first. ``deck_cards`` is the staged card table
 # with its participant_id, from which both card models are projections.
@@ -99,6 +99,10 @@ def rebuild(spark: SparkSession, raw: RawTables, out_dir: str, workers: int = 4)
     built = Models(raw)
     write_layer({name: (lambda n=name: getattr(built, n)) for name in BASE_MODELS}, out, workers)
     stored = StoredModels(spark, raw, out)
+    # Staging models stay views over the written base layer.
+    for view, frame in (("stg_tournaments", stored.dim_tournaments), ("stg_participants", stored.dim_participants),
+                        ("stg_matches", stored.fct_matches), ("stg_deck_cards", stored.stg_deck_cards)):
+        register_view(frame, view)
     write_layer({name: (lambda b=builder: b(stored)) for name, builder in MART_BUILDERS.items()}, out, workers)
     tables = quality.ModelTables(stored, {name: spark.read.parquet(f"{out}/{name}") for name in MART_BUILDERS})
     write_table(quality.quality_report(tables), f"{out}/quality_report")

@@ -115,6 +115,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def register_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a staging model as a temporary view, the lazy form of a model."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a staged batch of JSON lines (nested decklists included) with a declared schema."""
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+
+
+def write_jsonl(df: DataFrame, path: str) -> None:
+    """Stage a batch as JSON lines; NULL fields are kept as explicit nulls."""
+    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

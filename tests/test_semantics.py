@@ -206,3 +206,18 @@ def test_metric_query_without_measures_and_with_limit(spark):
     assert [(r.result, r.match_count) for r in top.collect()] == [("WIN", 2), ("LOSS", 1)]
     with pytest.raises(ValueError):
         metrics.metric_query(m.fct_matches, model, ["no_such_dimension"])
+
+
+def test_merge_treats_null_keys_as_one_key_and_keeps_untouched_rows(spark):
+    stored_rows = [tournament(None, "2024-01-01", load="1700000000.000001", data_name="old null"),
+                   tournament(EVENT + "keep", "2024-01-02", load="1700000000.000001", data_name="kept")]
+    stored = loads.merge_loads(raw(spark, tournaments=stored_rows).tournaments, "tournaments")
+    batch = raw(spark, tournaments=[tournament(None, "2024-02-01", load="1700000100.000001", data_name="new null"),
+                                    tournament(EVENT + "new", "2024-02-02", load="1700000100.000001",
+                                               data_name="added")]).tournaments
+    merged = loads.merge_loads(batch, "tournaments", stored=stored)
+    assert sorted(r.data_name for r in merged.collect()) == ["added", "kept", "new null"]
+    stale = raw(spark, tournaments=[tournament(EVENT + "keep", "2023-12-01", load="1699999999.000001",
+                                               data_name="stale")]).tournaments
+    assert sorted(r.data_name for r in loads.merge_loads(stale, "tournaments", stored=merged).collect()) == [
+        "added", "kept", "new null"]
