@@ -215,3 +215,31 @@ def approx_monthly_players(m: Models, relative_error: float = 0.01) -> DataFrame
         F.approx_count_distinct("participant_id", relative_error).cast("long").alias("participants_estimate"),
         F.approx_count_distinct("player_name", relative_error).cast("long").alias("players_estimate"),
     )
+
+
+def _change(now: str, before: str) -> Column:
+    """Exact difference of two 2-place values, NULL when either is NULL."""
+    def as_hundredths(c: str) -> Column:
+        return F.round(F.col(c) * 100).cast("long")
+
+    return (as_hundredths(now) - as_hundredths(before)) / 100.0
+
+
+def archetype_meta_trend(m: Models) -> DataFrame:
+    """Month-over-month change of each archetype's meta share and win rate.
+
+    Each (month, archetype) row of the monthly meta mart is paired with the
+    same archetype's row of the calendar month before (NULL when the
+    archetype had no row then, even if it appeared earlier).
+    """
+    monthly = monthly_meta_shifts(m).select("tournament_month", "archetype", "meta_share", "win_rate")
+    before = monthly.select(
+        F.add_months("tournament_month", 1).alias("tournament_month"), "archetype",
+        F.col("meta_share").alias("previous_meta_share"), F.col("win_rate").alias("previous_win_rate"),
+    )
+    return monthly.join(before, ["tournament_month", "archetype"], "left").select(
+        "tournament_month", "archetype", "meta_share", "previous_meta_share",
+        _change("meta_share", "previous_meta_share").alias("meta_share_change"),
+        "win_rate", "previous_win_rate",
+        _change("win_rate", "previous_win_rate").alias("win_rate_change"),
+    )

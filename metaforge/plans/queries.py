@@ -186,6 +186,10 @@ def player_lifetime_stats(spark: SparkSession, base: str) -> DataFrame:
     return marts.player_lifetime_stats(_models(spark, base))
 
 
+def archetype_meta_trend(spark: SparkSession, base: str) -> DataFrame:
+    return marts.archetype_meta_trend(_models(spark, base))
+
+
 def approx_monthly_players(spark: SparkSession, base: str) -> DataFrame:
     return marts.approx_monthly_players(_models(spark, base))
 

@@ -496,3 +496,12 @@ CHECK_CREATURE_CODES_PRESENT_SQL = _with_all(
 CHECK_SINGLE_CARD_IDENTITY_SQL = _with_all(
     "SELECT card_name, card_kind, count(DISTINCT card_id)::BIGINT AS card_id_count FROM dim_cards "
     "WHERE card_kind IN ('trainer', 'energy') GROUP BY 1, 2 HAVING count(DISTINCT card_id) > 1")
+
+
+ARCHETYPE_META_TREND_SQL = _over(MONTHLY_META_SHIFTS_SQL, """
+    SELECT n.tournament_month, n.archetype, n.meta_share, b.meta_share AS previous_meta_share,
+           (round(n.meta_share * 100)::BIGINT - round(b.meta_share * 100)::BIGINT) / 100.0 AS meta_share_change,
+           n.win_rate, b.win_rate AS previous_win_rate,
+           (round(n.win_rate * 100)::BIGINT - round(b.win_rate * 100)::BIGINT) / 100.0 AS win_rate_change
+    FROM model n LEFT JOIN model b
+      ON b.archetype = n.archetype AND (b.tournament_month + INTERVAL 1 MONTH)::DATE = n.tournament_month""")

@@ -102,6 +102,7 @@ JOB_CASES = {
     "check_noncreature_codes_absent": R.CHECK_NONCREATURE_CODES_ABSENT_SQL,
     "check_creature_codes_present": R.CHECK_CREATURE_CODES_PRESENT_SQL,
     "check_single_card_identity": R.CHECK_SINGLE_CARD_IDENTITY_SQL,
+    "archetype_meta_trend": R.ARCHETYPE_META_TREND_SQL,
 }
 
 

@@ -221,3 +221,17 @@ def test_merge_treats_null_keys_as_one_key_and_keeps_untouched_rows(spark):
                                                data_name="stale")]).tournaments
     assert sorted(r.data_name for r in loads.merge_loads(stale, "tournaments", stored=merged).collect()) == [
         "added", "kept", "new null"]
+
+
+def test_meta_trend_pairs_with_the_previous_calendar_month_only(spark):
+    rules = [rule(1, "Xc", None, "x", "x1")]
+    events = [tournament(EVENT + "jan", "2024-01-10"), tournament(EVENT + "feb", "2024-02-10"),
+              tournament(EVENT + "apr", "2024-04-10")]
+    decks = [deck("a", EVENT + "jan", [creature("Xc")]), deck("b", EVENT + "jan", []),
+             deck("a", EVENT + "feb", [creature("Xc")]), deck("b", EVENT + "feb", [creature("Xc")]),
+             deck("c", EVENT + "feb", []), deck("a", EVENT + "apr", [creature("Xc")])]
+    m = Models(raw(spark, tournaments=events, decks=decks, rules=rules, releases=RELEASES))
+    rows = {r.tournament_month.isoformat(): r for r in marts.archetype_meta_trend(m).collect()}
+    assert (rows["2024-01-01"].meta_share, rows["2024-01-01"].previous_meta_share) == (50.0, None)
+    assert (rows["2024-02-01"].meta_share, rows["2024-02-01"].meta_share_change) == (66.67, 16.67)
+    assert rows["2024-04-01"].previous_meta_share is None and rows["2024-04-01"].meta_share_change is None
