@@ -57,8 +57,20 @@ def extract_match_history(spark: SparkSession, base: str) -> DataFrame:
     return matches
 
 
+def _written(spark: SparkSession, purpose: str):
+    """A keep hook writing each frame once under a fresh folder and reading it back."""
+    folder = fresh_dir(spark, purpose)
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    return keep
+
+
 def page_extraction_errors(spark: SparkSession, base: str) -> DataFrame:
-    return P.page_extraction_errors(_pages(spark, base))
+    """Lost units of the crawl; each page kind is parsed once and written before the error branches read it."""
+    return P.page_extraction_errors(_pages(spark, base), keep=_written(spark, "parsed-pages"))
 
 
 def select_event_month(spark: SparkSession, base: str) -> DataFrame:
