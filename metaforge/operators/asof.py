@@ -16,15 +16,23 @@ def period_intervals(periods: DataFrame, name: str = "set_name", start: str = "r
     """Half-open validity intervals ``[start, end)`` of the periods.
 
     Periods sharing a start date collapse to the one with the smallest name;
-    the latest period is open-ended (``end`` NULL). The ordering window runs
-    over the period table only, which callers bound in size.
+    the latest period is open-ended (``end`` NULL). After that collapse a
+    year holds at most 366 start dates, so the next start is found by a
+    window partitioned by year, and a year's last period ends at the first
+    start of the next year that has one, taken from a table of one row per
+    year. No step orders the whole period table in one task.
     """
-    w = Window.orderBy("_start", name)
-    dated = periods.filter(F.col(start).isNotNull()).select(F.col(start).alias("_start"), name)
-    firsts = dated.withColumn("_prev", F.lag("_start").over(w)).filter(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("_start"))
+    per_date = periods.filter(F.col(start).isNotNull()).groupBy(F.col(start).alias("_start")).agg(
+        F.min(name).alias(name)
+    ).withColumn("_year", F.year("_start"))
+    in_year = per_date.withColumn("_next", F.lead("_start").over(Window.partitionBy("_year").orderBy("_start")))
+    year_starts = per_date.groupBy("_year").agg(F.min("_start").alias("_first"))
+    next_year = year_starts.select(
+        "_year", F.lead("_first").over(Window.orderBy("_year")).alias("_next_year_first")
+    )
+    return in_year.join(next_year, "_year", "left").select(
+        "_start", name, F.coalesce("_next", "_next_year_first").alias("_end")
     )
-    return firsts.withColumn("_end", F.lead("_start").over(w)).select("_start", name, "_end")
 
 
 def assign_period(

@@ -235,3 +235,14 @@ def test_meta_trend_pairs_with_the_previous_calendar_month_only(spark):
     assert (rows["2024-01-01"].meta_share, rows["2024-01-01"].previous_meta_share) == (50.0, None)
     assert (rows["2024-02-01"].meta_share, rows["2024-02-01"].meta_share_change) == (66.67, 16.67)
     assert rows["2024-04-01"].previous_meta_share is None and rows["2024-04-01"].meta_share_change is None
+
+
+def test_periods_carry_across_years_without_releases(spark):
+    rels = [release("A", "AAA", "2023-11-01"), release("B", "BBB", "2024-03-01"), release("C", "CCC", "2026-01-01")]
+    events = [tournament(EVENT + "1", "2023-12-31"), tournament(EVENT + "2", "2024-02-29"),
+              tournament(EVENT + "3", "2025-06-01"), tournament(EVENT + "4", "2026-01-01"),
+              tournament(EVENT + "5", "2030-01-01"), tournament(EVENT + "6", "2023-10-31")]
+    m = Models(raw(spark, tournaments=events, releases=rels))
+    got = {r.tournament_date.isoformat(): r.set_name for r in m.tournament_periods.collect()}
+    assert got == {"2023-12-31": "A", "2024-02-29": "A", "2025-06-01": "B", "2026-01-01": "C",
+                   "2030-01-01": "C", "2023-10-31": None}
