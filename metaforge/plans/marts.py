@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metaforge.functions.keys import surrogate_key
 from metaforge.functions.numeric import hundredths_to_double, pct, round_ratio_half_up
+from metaforge.operators.dedup import latest_per_key
 from metaforge.plans.models import Models, count_results, tournament_month
 
 UNKNOWN = "Unknown"
@@ -243,3 +245,29 @@ def archetype_meta_trend(m: Models) -> DataFrame:
         "win_rate", "previous_win_rate",
         _change("win_rate", "previous_win_rate").alias("win_rate_change"),
     )
+
+
+def player_event_history(m: Models) -> DataFrame:
+    """One row per standings entry (newest load per event and name) for player profile pages.
+
+    Standings carry the place, record and the site's own deck label. The
+    release period comes from the event, the match record from the player's
+    own match rows (also when the deck failed to load), and the archetype
+    label from the loaded deck (NULL without one). Standings meet decks and
+    match counts on the participant key, so no shuffle on the event is needed.
+    """
+    standings = latest_per_key(m.raw.participants, ["tournament_link", "name"]).select(
+        surrogate_key("name", "tournament_link").alias("participant_id"),
+        surrogate_key("tournament_link").alias("tournament_id"),
+        F.col("name").alias("player_name"), F.col("tournament_link").alias("tournament_url"),
+        F.col("place").try_cast("int").alias("place"), "record", F.col("deck").alias("site_deck"),
+    )
+    periods = m.tournament_periods.select("tournament_id", "set_name")
+    labels = m.dim_deck_archetypes.select("participant_id", "archetype")
+    return (
+        standings.join(periods, "tournament_id", "left")
+        .join(labels, "participant_id", "left")
+        .join(m.match_counts, "participant_id", "left")
+        .select("player_name", "tournament_url", "set_name", "place", "record", "site_deck", "archetype",
+                "total_matches", "wins", pct("wins", "total_matches").alias("win_rate"))
+    )

@@ -198,6 +198,10 @@ def player_lifetime_stats(spark: SparkSession, base: str) -> DataFrame:
     return marts.player_lifetime_stats(_models(spark, base))
 
 
+def player_event_history(spark: SparkSession, base: str) -> DataFrame:
+    return marts.player_event_history(_models(spark, base))
+
+
 def archetype_meta_trend(spark: SparkSession, base: str) -> DataFrame:
     return marts.archetype_meta_trend(_models(spark, base))
 

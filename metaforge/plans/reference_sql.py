@@ -505,3 +505,17 @@ ARCHETYPE_META_TREND_SQL = _over(MONTHLY_META_SHIFTS_SQL, """
            (round(n.win_rate * 100)::BIGINT - round(b.win_rate * 100)::BIGINT) / 100.0 AS win_rate_change
     FROM model n LEFT JOIN model b
       ON b.archetype = n.archetype AND (b.tournament_month + INTERVAL 1 MONTH)::DATE = n.tournament_month""")
+
+PLAYER_EVENT_HISTORY_SQL = with_models(f"""
+    SELECT s.name AS player_name, s.tournament_link AS tournament_url, tp.set_name,
+           try_cast(s.place AS INTEGER) AS place, s.record, s.deck AS site_deck, a.archetype,
+           mc.total_matches, mc.wins, {pct_sql("mc.wins", "mc.total_matches")} AS win_rate
+    FROM (SELECT *, md5(concat_ws('-', coalesce(name, '_dbt_utils_surrogate_key_null_'),
+                                      coalesce(tournament_link, '_dbt_utils_surrogate_key_null_'))) AS pid
+          FROM ({_newest_per_key("tournament_participants", "tournament_link, name")})) s
+    LEFT JOIN tournament_periods tp
+      ON tp.tournament_id = md5(coalesce(s.tournament_link, '_dbt_utils_surrogate_key_null_'))
+    LEFT JOIN dim_deck_archetypes a ON a.participant_id = s.pid
+    LEFT JOIN (SELECT participant_id, count(*)::BIGINT AS total_matches,
+                      count(*) FILTER (WHERE result = 'WIN')::BIGINT AS wins
+               FROM fct_matches GROUP BY 1) mc ON mc.participant_id = s.pid""")

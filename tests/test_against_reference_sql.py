@@ -103,6 +103,7 @@ JOB_CASES = {
     "check_creature_codes_present": R.CHECK_CREATURE_CODES_PRESENT_SQL,
     "check_single_card_identity": R.CHECK_SINGLE_CARD_IDENTITY_SQL,
     "archetype_meta_trend": R.ARCHETYPE_META_TREND_SQL,
+    "player_event_history": R.PLAYER_EVENT_HISTORY_SQL,
 }
 
 
