@@ -25,11 +25,15 @@ from metaforge.functions.keys import surrogate_key
 from metaforge.operators.asof import assign_period
 from metaforge.operators.classify import classify_baskets
 from metaforge.operators.dedup import latest_per_key
+from metaforge.operators.sizing import broadcast_if_bounded
 from metaforge.sources.tables import RawTables, fresh_dir
 
 # The card kind whose printings are told apart by their code.
 CODED_KIND = "creature"
 
+# Event dimensions up to this many rows are broadcast to the participant side.
+MAX_BROADCAST_EVENTS = 1_000_000
+
 
 class Models:
     """All models of one build over one set of raw tables."""
@@ -177,8 +181,15 @@ class Models:
     # ---------------------------------------------------------------- participant facts
     @cached_property
     def participant_facts(self) -> DataFrame:
-        """Each participant with its period, tournament date and label (NULL when unlabelled)."""
+        """Each participant with its period, tournament date and label (NULL when unlabelled).
+
+        The event dimension is broadcast when it provably fits, so the
+        participants keep their ``participant_id`` partitioning and the huge
+        event never becomes a shuffle key; beyond the bound it is a shuffle
+        join, which adaptive execution splits for skew.
+        """
         periods = self.tournament_periods.select("tournament_id", "tournament_date", "set_name")
+        periods, _ = broadcast_if_bounded(periods, MAX_BROADCAST_EVENTS)
         return self._keep(
             "participant_facts",
             self.dim_participants.select("participant_id", "tournament_id", "player_name", "tournament_url")

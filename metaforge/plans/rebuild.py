@@ -11,6 +11,7 @@ them.
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 from typing import Callable
@@ -40,15 +41,28 @@ MART_BUILDERS = {
 }
 
 
+# Participant-keyed base models, written bucketed by participant_id so the
+# marts join and aggregate them without a shuffle.
+BUCKETED_MODELS = frozenset({"dim_participants", "fct_matches", "deck_cards", "dim_deck_archetypes"})
+BUCKET_KEY = "participant_id"
+
+
 class StoredModels(Models):
-    """Models whose base layer is read from a finished build."""
+    """Models whose base layer is read from a finished build.
+
+    ``tables`` maps model names to catalog tables (the bucketed ones); the
+    other models are read from their folders under ``model_dir``.
+    """
 
-    def __init__(self, spark: SparkSession, raw: RawTables, model_dir: str):
+    def __init__(self, spark: SparkSession, raw: RawTables, model_dir: str, tables: dict[str, str] | None = None):
         super().__init__(raw)
         self.spark = spark
         self.model_dir = model_dir.rstrip("/")
+        self.tables = dict(tables or {})
 
     def _read(self, name: str) -> DataFrame:
+        if name in self.tables:
+            return self.spark.table(self.tables[name])
         return self.spark.read.parquet(f"{self.model_dir}/{name}")
 
     @cached_property
@@ -84,21 +98,51 @@ class StoredModels(Models):
         return self._read("tournament_periods")
 
 
-def write_layer(frames: dict[str, Callable[[], DataFrame]], out: str, workers: int = 4) -> None:
-    """Write independent models concurrently; each is one Spark job submitted from its own thread."""
+def write_bucketed(df: DataFrame, path: str, table: str, buckets: int, key: str = BUCKET_KEY) -> None:
+    """Write ``df`` at ``path`` as catalog table ``table``, bucketed on ``key``.
+
+    Rows are hashed into ``buckets`` partitions first (the same hash the
+    buckets use), so each task writes a single bucket file.
+    """
+    (df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key)
+     .option("path", path).saveAsTable(table))
+
+
+def write_layer(frames: dict[str, Callable[[], DataFrame]], out: str, workers: int = 4,
+                tables: dict[str, str] | None = None, buckets: int | None = None) -> None:
+    """Write independent models concurrently; each is one Spark job submitted from its own thread.
+
+    Models named in ``tables`` are written bucketed, as those catalog tables.
+    """
+    tables = tables or {}
+
+    def write(name: str, build: Callable[[], DataFrame]) -> None:
+        if name in tables and buckets:
+            write_bucketed(build(), f"{out}/{name}", tables[name], buckets)
+        else:
+            write_table(build(), f"{out}/{name}")
+
     with ThreadPoolExecutor(max_workers=max(1, min(workers, len(frames)))) as pool:
-        futures = [pool.submit(lambda n=name, build=build: write_table(build(), f"{out}/{n}"))
-                   for name, build in frames.items()]
+        futures = [pool.submit(write, name, build) for name, build in frames.items()]
         for f in futures:
             f.result()
 
 
-def rebuild(spark: SparkSession, raw: RawTables, out_dir: str, workers: int = 4) -> DataFrame:
-    """Rebuild every model under ``out_dir``; returns (model, rows) read back from the build."""
+def rebuild(spark: SparkSession, raw: RawTables, out_dir: str, workers: int = 4,
+            buckets: int | None = None) -> DataFrame:
+    """Rebuild every model under ``out_dir``; returns (model, rows) read back from the build.
+
+    The participant-keyed base models are also registered as bucketed catalog
+    tables named ``metaforge_<build folder>_<model>``; ``buckets`` defaults to
+    the session's shuffle partition count.
+    """
     out = out_dir.rstrip("/")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    prefix = "metaforge_" + re.sub(r"[^0-9A-Za-z]", "_", out.rsplit("/", 1)[-1])
+    tables = {name: f"{prefix}_{name}" for name in BUCKETED_MODELS}
     built = Models(raw)
-    write_layer({name: (lambda n=name: getattr(built, n)) for name in BASE_MODELS}, out, workers)
-    stored = StoredModels(spark, raw, out)
+    write_layer({name: (lambda n=name: getattr(built, n)) for name in BASE_MODELS}, out, workers, tables, buckets)
+    stored = StoredModels(spark, raw, out, tables)
     # Staging models stay views over the written base layer.
     for view, frame in (("stg_tournaments", stored.dim_tournaments), ("stg_participants", stored.dim_participants),
                         ("stg_matches", stored.fct_matches), ("stg_deck_cards", stored.stg_deck_cards)):
