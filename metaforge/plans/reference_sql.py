@@ -451,7 +451,7 @@ def _with_all(select: str) -> str:
     return "WITH " + ALL_MODEL_CTES + "\n" + select
 
 
-def _checks_sql():
+def _quality_check_sql():
     from metaforge.plans.quality import ACCEPTED_VALUES, NOT_NULL, RELATIONSHIPS, UNIQUE, UNIQUE_COMBINATIONS
 
     not_null = " UNION ALL ".join(
@@ -482,7 +482,7 @@ def _checks_sql():
     return not_null, unique, accepted, relationships, combos
 
 
-_NN, _UQ, _AV, _REL, _COMBO = _checks_sql()
+_NN, _UQ, _AV, _REL, _COMBO = _quality_check_sql()
 CHECK_NOT_NULL_SQL = _with_all(_NN)
 CHECK_UNIQUE_SQL = _with_all(_UQ)
 CHECK_ACCEPTED_VALUES_SQL = _with_all(_AV)
