@@ -108,7 +108,7 @@ def write_bucketed(df: DataFrame, path: str, table: str, buckets: int, key: str
      .option("path", path).saveAsTable(table))
 
 
-def write_layer(frames: dict[str, Callable[[], DataFrame]], out: str, workers: int = 4,
+def write_layer(frames: dict[str, Callable[[], DataFrame]], out: str, workers: int = 8,
                 tables: dict[str, str] | None = None, buckets: int | None = None) -> None:
     """Write independent models concurrently; each is one Spark job submitted from its own thread.
 
@@ -128,7 +128,7 @@ def write_layer(frames: dict[str, Callable[[], DataFrame]], out: str, workers: i
             f.result()
 
 
-def rebuild(spark: SparkSession, raw: RawTables, out_dir: str, workers: int = 4,
+def rebuild(spark: SparkSession, raw: RawTables, out_dir: str, workers: int = 8,
             buckets: int | None = None) -> DataFrame:
     """Rebuild every model under ``out_dir``; returns (model, rows) read back from the build.
 
