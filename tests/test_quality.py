@@ -56,3 +56,26 @@ def test_warn_relationships_do_not_block(spark):
     statuses = {r.check_id: r.status for r in report.collect()}
     assert statuses["relationships:fct_matches:tournament_id"] == "warn"
     assert quality.blocking_failures(report).count() == 0
+
+
+def test_every_kind_of_check_finds_its_planted_fault(spark):
+    m = _clean(spark)
+    tables = quality.ModelTables(m)
+    no_id = m.dim_tournaments.unionByName(m.dim_tournaments.withColumn("tournament_id", F.lit(None).cast("string")))
+    repeated_month = tables["monthly_meta_shifts"].unionByName(tables["monthly_meta_shifts"])
+    uncoded = m.stg_deck_cards.unionByName(
+        m.stg_deck_cards.filter(F.col("card_kind") == "creature").limit(1)
+        .withColumn("card_code", F.lit(None).cast("string")).withColumn("card_entry_id", F.lit("extra")))
+    split_identity = m.dim_cards.unionByName(
+        m.dim_cards.filter(F.col("card_kind") == "trainer").withColumn("card_id", F.lit("another-id")))
+    planted = quality.ModelTables(m, {"dim_tournaments": no_id, "monthly_meta_shifts": repeated_month,
+                                      "stg_deck_cards": uncoded, "dim_cards": split_identity})
+    report = {r.check_id: (r.failures, r.status) for r in quality.quality_report(planted).collect()}
+    assert report["not_null:dim_tournaments:tournament_id"] == (1, "error")
+    assert report["unique_combination:monthly_meta_shifts:tournament_month,archetype"] == (1, "error")
+    assert report["assertion:check_creature_codes_present:"] == (1, "error")
+    assert report["assertion:check_single_card_identity:"] == (1, "error")
+    failing = {k for k, (n, _s) in report.items() if n}
+    assert failing == {"not_null:dim_tournaments:tournament_id",
+                       "unique_combination:monthly_meta_shifts:tournament_month,archetype",
+                       "assertion:check_creature_codes_present:", "assertion:check_single_card_identity:"}
