@@ -519,3 +519,44 @@ PLAYER_EVENT_HISTORY_SQL = with_models(f"""
     LEFT JOIN (SELECT participant_id, count(*)::BIGINT AS total_matches,
                       count(*) FILTER (WHERE result = 'WIN')::BIGINT AS wins
                FROM fct_matches GROUP BY 1) mc ON mc.participant_id = s.pid""")
+
+
+def _quality_report_sql() -> str:
+    from metaforge.plans.quality import ACCEPTED_VALUES, NOT_NULL, RELATIONSHIPS, UNIQUE, UNIQUE_COMBINATIONS
+
+    parts = []
+    for model, cols in NOT_NULL:
+        for col in cols:
+            parts.append(f"SELECT 'not_null:{model}:{col}' AS check_id, "
+                         f"count(*) FILTER (WHERE {col} IS NULL)::BIGINT AS failures, 'error' AS severity FROM {model}")
+    for model, col in UNIQUE:
+        parts.append(f"SELECT 'unique:{model}:{col}', (SELECT count(*) FROM (SELECT {col} FROM {model} "
+                     f"WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1))::BIGINT, 'error'")
+    for model, col, values in ACCEPTED_VALUES:
+        allowed = ", ".join(repr(v) for v in values)
+        parts.append(f"SELECT 'accepted_values:{model}:{col}', (SELECT count(*) FROM {model} "
+                     f"WHERE {col} IS NOT NULL AND {col} NOT IN ({allowed}))::BIGINT, 'error'")
+    for child, col, parent, pcol, severity in RELATIONSHIPS:
+        parts.append(f"SELECT 'relationships:{child}:{col}', (SELECT count(DISTINCT {col}) FROM {child} "
+                     f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pcol} FROM {parent} "
+                     f"WHERE {pcol} IS NOT NULL))::BIGINT, '{severity}'")
+    for model, cols in UNIQUE_COMBINATIONS:
+        keys = ", ".join(cols)
+        parts.append(f"SELECT 'unique_combination:{model}:{','.join(cols)}', (SELECT count(*) FROM (SELECT {keys} "
+                     f"FROM {model} GROUP BY {keys} HAVING count(*) > 1))::BIGINT, 'error'")
+    assertions = {
+        "check_noncreature_codes_absent": "SELECT * FROM stg_deck_cards WHERE card_kind IN ('trainer', 'energy') "
+                                          "AND card_code IS NOT NULL",
+        "check_creature_codes_present": "SELECT * FROM stg_deck_cards WHERE card_kind = 'creature' "
+                                        "AND card_code IS NULL",
+        "check_single_card_identity": "SELECT card_name FROM dim_cards WHERE card_kind IN ('trainer', 'energy') "
+                                      "GROUP BY card_name, card_kind HAVING count(DISTINCT card_id) > 1",
+    }
+    for name, query in assertions.items():
+        parts.append(f"SELECT 'assertion:{name}:', (SELECT count(*) FROM ({query}))::BIGINT, 'error'")
+    body = " UNION ALL ".join(parts)
+    return _with_all(f"SELECT check_id, failures, severity, "
+                     f"CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status FROM ({body})")
+
+
+QUALITY_REPORT_SQL = _quality_report_sql()

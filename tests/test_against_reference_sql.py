@@ -104,6 +104,7 @@ JOB_CASES = {
     "check_single_card_identity": R.CHECK_SINGLE_CARD_IDENTITY_SQL,
     "archetype_meta_trend": R.ARCHETYPE_META_TREND_SQL,
     "player_event_history": R.PLAYER_EVENT_HISTORY_SQL,
+    "quality_report": R.QUALITY_REPORT_SQL,
 }
 
 
