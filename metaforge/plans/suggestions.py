@@ -132,7 +132,9 @@ def _without_staples_hundredths(
     m: Models, min_matches: int, max_rate: float, min_sample: int, max_inclusion: float, deny: list[str]
 ) -> DataFrame:
     lift = _lift_hundredths(m, min_matches, max_rate, min_sample)
-    kinds = m.dim_cards.groupBy(F.col("card_name").alias("suggested_card")).agg(F.min("card_kind").alias("card_kind"))
+    # The catalogue is the distinct (name, code, kind) of the staged cards, so the
+    # smallest kind per name can be read off the staged cards directly.
+    kinds = m.deck_cards.groupBy(F.col("card_name").alias("suggested_card")).agg(F.min("card_kind").alias("card_kind"))
     arche = archetype_card_max_inclusion(m).select(
         "archetype", F.col("card_name").alias("suggested_card"), F.col("inclusion_rate").alias("_arch_incl")
     )
