@@ -105,6 +105,8 @@ JOB_CASES = {
     "archetype_meta_trend": R.ARCHETYPE_META_TREND_SQL,
     "player_event_history": R.PLAYER_EVENT_HISTORY_SQL,
     "quality_report": R.QUALITY_REPORT_SQL,
+    "stream_match_upsert": R.MERGE_MATCH_LOADS_SQL,
+    "stream_archetype_stats": R.ARCHETYPE_STATS_SQL,
 }
 
 
