@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from metaforge.llm.arrow import add_columns
 from metaforge.sources.tables import fresh_dir
 
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 WINDOW = 10
 #: Bytes of UTF-8 text: letters to lower case, all other ASCII but digits to blanks.
 NORMAL = bytes(b if b > 127 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
