@@ -38,7 +38,7 @@ def classify_baskets(
     partitions: the rule side is broadcast after a size check, and both
     aggregations group by the basket. Work per basket is linear in its items.
     """
-    ranked = rules.select(
+    ranked = rules.distinct().select(
         F.col(order).alias("_order"),
         F.col(first).alias("_first"),
         F.col(second).alias("_second"),

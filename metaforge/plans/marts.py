@@ -67,7 +67,7 @@ def archetype_matchups(m: Models) -> DataFrame:
 
 def cards_used(m: Models) -> DataFrame:
     """Copies played and decks holding each card printing, per release period."""
-    periods = m.participant_facts.select("participant_id", "set_name")
+    periods = m.participant_periods.select("participant_id", "set_name")
     cards = m.fct_deck_composition.join(periods, "participant_id", "left")
     # A deck holds each (name, code, kind) on one staged row, so rows count decks.
     return cards.groupBy("set_name", "card_name", "card_code", "card_kind").agg(
@@ -94,7 +94,7 @@ def archetype_card_staples(m: Models) -> DataFrame:
 
 def deck_analysis(m: Models) -> DataFrame:
     """Per participant: period, match counts and an unrounded 0-1 win fraction."""
-    facts = m.participant_facts.select("participant_id", "set_name", "player_name", "tournament_url")
+    facts = m.participant_periods.select("participant_id", "set_name", "player_name", "tournament_url")
     per = facts.join(m.match_counts, "participant_id", "left")
     return per.select(
         "set_name", "player_name", "tournament_url", "total_matches", "wins", "losses", "ties",
@@ -210,7 +210,7 @@ def approx_monthly_players(m: Models, relative_error: float = 0.01) -> DataFrame
     participant or name is shuffled; ``relative_error`` is the sketch's
     standard error.
     """
-    dated = m.participant_facts.filter(F.col("tournament_date").isNotNull()).select(
+    dated = m.participant_periods.filter(F.col("tournament_date").isNotNull()).select(
         tournament_month().alias("tournament_month"), "participant_id", "player_name"
     )
     return dated.groupBy("tournament_month").agg(

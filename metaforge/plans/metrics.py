@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metaforge.plans import marts, suggestions
@@ -161,15 +161,29 @@ METRIC_MODELS: dict[str, MetricModel] = {
 }
 
 
+#: Models whose table has another name in a build.
+STORED_AS = {"card_staples": "archetype_card_staples", "cards": "dim_cards", "matches": "fct_matches"}
+
+
 def query_model(
     m: Models, model_name: str, dimensions: Sequence[str] | None = None, measures: Sequence[str] | None = None,
     filters: Iterable[Filter] = (), order_by: Sequence[tuple[str, str]] = (), limit: int | None = None,
 ) -> DataFrame:
-    """Build the named model's table and query it."""
+    """Build the named model's table and query it; ``query_build`` reads it from a finished build instead."""
     model = METRIC_MODELS[model_name]
     return metric_query(model.table(m), model, dimensions, measures, filters, order_by, limit)
 
 
+def query_build(spark: SparkSession, build_dir: str, model_name: str, *args, **options) -> DataFrame:
+    """Query the table of the named model that a rebuild wrote under ``build_dir``; reads no raw table.
+
+    Takes the arguments of ``metric_query`` after the model.
+    """
+    model = METRIC_MODELS[model_name]
+    table = STORED_AS.get(model_name, model_name)
+    return metric_query(spark.read.parquet(f"{build_dir.rstrip('/')}/{table}"), model, *args, **options)
+
+
 # ---------------------------------------------------------------- the declared queries
 
 def metrics_archetype_stats(m: Models) -> DataFrame:

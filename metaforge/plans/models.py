@@ -180,8 +180,8 @@ class Models:
 
     # ---------------------------------------------------------------- participant facts
     @cached_property
-    def participant_facts(self) -> DataFrame:
-        """Each participant with its period, tournament date and label (NULL when unlabelled).
+    def participant_periods(self) -> DataFrame:
+        """Each participant with its period and tournament date.
 
         The event dimension is broadcast when it provably fits, so the
         participants keep their ``participant_id`` partitioning and the huge
@@ -190,12 +190,13 @@ class Models:
         """
         periods = self.tournament_periods.select("tournament_id", "tournament_date", "set_name")
         periods, _ = broadcast_if_bounded(periods, MAX_BROADCAST_EVENTS)
-        return self._keep(
-            "participant_facts",
-            self.dim_participants.select("participant_id", "tournament_id", "player_name", "tournament_url")
-            .join(periods, "tournament_id", "left")
-            .join(self.classified_decks, "participant_id", "left")
-        )
+        return self.dim_participants.select("participant_id", "tournament_id", "player_name", "tournament_url").join(
+            periods, "tournament_id", "left")
+
+    @cached_property
+    def participant_facts(self) -> DataFrame:
+        """Each participant with its period, tournament date and label (NULL when unlabelled)."""
+        return self._keep("participant_facts", self.participant_periods.join(self.classified_decks, "participant_id", "left"))
 
     @cached_property
     def labelled_participants(self) -> DataFrame:

@@ -79,6 +79,15 @@ def select_event_month(spark: SparkSession, base: str) -> DataFrame:
     return loads.select_month_of(raw, loads.latest_month(raw))
 
 
+def _merged_decks(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The merged decks and their card rows, written side by side."""
+    out = fresh_dir(spark, "merged-decks")
+    loads.merge_loads(read_raw(spark, base, "participant_deck"), "participant_deck").write.parquet(f"{out}/participant_deck")
+    decks = spark.read.parquet(f"{out}/participant_deck")
+    loads.deck_card_rows(decks).write.parquet(f"{out}/participant_deck_cards")
+    return decks, spark.read.parquet(f"{out}/participant_deck_cards")
+
+
 def _merged(spark: SparkSession, base: str, table: str) -> DataFrame:
     out = fresh_dir(spark, f"merged-{table}")
     merged = loads.merge_loads(read_raw(spark, base, table), table)
@@ -99,14 +108,11 @@ def merge_match_loads(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_deck_loads(spark: SparkSession, base: str) -> DataFrame:
-    return _merged(spark, base, "participant_deck")
+    return _merged_decks(spark, base)[0]
 
 
 def deck_card_rows(spark: SparkSession, base: str) -> DataFrame:
-    out = fresh_dir(spark, "deck-cards")
-    decks = loads.merge_loads(read_raw(spark, base, "participant_deck"), "participant_deck")
-    loads.deck_card_rows(decks).write.parquet(out)
-    return spark.read.parquet(out)
+    return _merged_decks(spark, base)[1]
 
 
 def stamp_extracted_batch(spark: SparkSession, base: str) -> DataFrame:
@@ -366,7 +372,7 @@ def quality_report(spark: SparkSession, base: str) -> DataFrame:
 def stream_match_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Stream the match log through the keyed upsert and return the resulting table."""
     work = fresh_dir(spark, "match-upsert")
-    source = match_upsert.stream_source(spark, base, "participant_matches", file_name="participant_matches.parquet")
+    source = match_upsert.stream_source(spark, f"{base}/participant_matches.parquet", "participant_matches")
     match_upsert.run_match_upsert(spark, source, f"{work}/table", f"{work}/checkpoint")
     return match_upsert.current_matches(spark, f"{work}/table")
 
@@ -375,7 +381,7 @@ def stream_archetype_stats(spark: SparkSession, base: str) -> DataFrame:
     """Stream match and deck loads into the archetype statistics mart and return it."""
     work = fresh_dir(spark, "archetype-stats-stream")
     tables = RawTables.load(spark, base)
-    matches = match_upsert.stream_source(spark, base, "participant_matches", file_name="participant_matches.parquet")
-    decks = match_upsert.stream_source(spark, base, "participant_deck", file_name="participant_deck.parquet")
+    matches = match_upsert.stream_source(spark, f"{base}/participant_matches.parquet", "participant_matches")
+    decks = match_upsert.stream_source(spark, f"{base}/participant_deck.parquet", "participant_deck")
     stream_stats.run_archetype_stats_stream(spark, matches, decks, tables, f"{work}/state", f"{work}/checkpoint")
     return stream_stats.current_archetype_stats(spark, f"{work}/state")

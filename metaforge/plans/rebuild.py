@@ -141,6 +141,8 @@ def rebuild(spark: SparkSession, raw: RawTables, out_dir: str, workers: int = 8,
     prefix = "metaforge_" + re.sub(r"[^0-9A-Za-z]", "_", out.rsplit("/", 1)[-1])
     tables = {name: f"{prefix}_{name}" for name in BUCKETED_MODELS}
     built = Models(raw)
+    write_table(built.latest_decks, f"{out}/latest_decks")  # four base models start from the newest decks
+    built.latest_decks = spark.read.parquet(f"{out}/latest_decks")
     write_layer({name: (lambda n=name: getattr(built, n)) for name in BASE_MODELS}, out, workers, tables, buckets)
     stored = StoredModels(spark, raw, out, tables)
     # Staging models stay views over the written base layer.

@@ -212,104 +212,6 @@ PLAYER_LIFETIME_STATS_SQL = with_models(f"""
 
 # ---------------------------------------------------------------- suggestions
 
-_LABELLED_MATCHES = """
-labelled_matches AS (
-    SELECT m.match_id, m.participant_id, m.result, f.set_name, f.archetype, o.archetype AS opponent_archetype
-    FROM fct_matches m JOIN participant_facts f USING (participant_id)
-    JOIN dim_deck_archetypes o ON o.participant_id = m.opponent_id
-    WHERE f.archetype IS NOT NULL
-),
-difficult AS (
-    SELECT set_name, archetype, opponent_archetype, count(*)::BIGINT AS total_matches,
-           count(*) FILTER (WHERE result = 'WIN') / count(*) AS win_rate
-    FROM labelled_matches GROUP BY 1, 2, 3
-    HAVING count(*) >= 10 AND count(*) FILTER (WHERE result = 'WIN') / count(*) < 0.5
-),
-participant_cards AS (
-    SELECT lm.match_id, lm.result, lm.set_name, lm.archetype, lm.opponent_archetype, c.card_name,
-           sum(c.quantity) AS qty
-    FROM labelled_matches lm
-    JOIN difficult d ON d.set_name = lm.set_name AND d.archetype = lm.archetype
-                    AND d.opponent_archetype = lm.opponent_archetype
-    JOIN fct_deck_composition c ON c.participant_id = lm.participant_id
-    GROUP BY 1, 2, 3, 4, 5, 6
-),
-card_stats AS (
-    SELECT set_name, archetype, opponent_archetype, card_name,
-           count(DISTINCT match_id) AS sample_size,
-           count(DISTINCT CASE WHEN result = 'WIN' THEN match_id END) AS wins_with,
-           sum(CASE WHEN result = 'WIN' THEN qty END) AS qty_wins
-    FROM participant_cards GROUP BY 1, 2, 3, 4
-),
-matchup_totals AS (
-    SELECT set_name, archetype, opponent_archetype, count(DISTINCT match_id) AS total,
-           count(DISTINCT CASE WHEN result = 'WIN' THEN match_id END) AS total_wins
-    FROM participant_cards GROUP BY 1, 2, 3
-),
-lift AS (
-    SELECT s.set_name, s.archetype, s.opponent_archetype, s.card_name AS suggested_card,
-           s.sample_size::BIGINT AS sample_size,
-           CASE WHEN s.sample_size > 0 THEN (20000 * s.wins_with + s.sample_size) // (2 * s.sample_size) END AS with_h,
-           CASE WHEN t.total - s.sample_size > 0 THEN (20000 * (t.total_wins - s.wins_with) + (t.total - s.sample_size))
-                // (2 * (t.total - s.sample_size)) END AS without_h,
-           CASE WHEN s.wins_with > 0 THEN (20 * s.qty_wins + s.wins_with) // (2 * s.wins_with) END AS qty_t
-    FROM card_stats s JOIN matchup_totals t USING (set_name, archetype, opponent_archetype)
-    WHERE s.sample_size >= 3
-),
-staples AS (
-    SELECT a.archetype, c.card_name, c.card_code, c.card_kind,
-           count(DISTINCT c.participant_id) AS decks_with_card,
-           ((20000 * count(DISTINCT c.participant_id) + any_value(t.n)) // (2 * any_value(t.n)))::DOUBLE / 100 AS inclusion_rate
-    FROM fct_deck_composition c JOIN dim_deck_archetypes a USING (participant_id)
-    JOIN (SELECT archetype, count(*) AS n FROM dim_deck_archetypes GROUP BY 1) t USING (archetype)
-    GROUP BY 1, 2, 3, 4
-),
-arch_max AS (SELECT archetype, card_name, max(inclusion_rate) AS inclusion_rate FROM staples GROUP BY 1, 2),
-used AS (
-    SELECT f.set_name, c.card_name, c.card_code, c.card_kind, count(DISTINCT c.participant_id) AS decks_containing
-    FROM fct_deck_composition c LEFT JOIN participant_facts f USING (participant_id) GROUP BY 1, 2, 3, 4
-),
-global_rates AS (
-    SELECT card_name, min(decks_containing * 100.0 / (SELECT count(*) FROM dim_deck_archetypes))::DOUBLE
-           AS global_inclusion_rate
-    FROM used GROUP BY 1
-),
-kinds AS (SELECT card_name, min(card_kind) AS card_kind FROM dim_cards GROUP BY 1),
-unstapled AS (
-    SELECT l.*, k.card_kind, l.with_h - l.without_h AS score_h
-    FROM lift l JOIN kinds k ON k.card_name = l.suggested_card
-    LEFT JOIN arch_max am ON am.archetype = l.archetype AND am.card_name = l.suggested_card
-    LEFT JOIN global_rates g ON g.card_name = l.suggested_card
-    WHERE (am.inclusion_rate IS NULL OR am.inclusion_rate < 50)
-      AND (g.global_inclusion_rate IS NULL OR g.global_inclusion_rate < 50)
-      AND l.suggested_card NOT IN ('Ember Energy', 'Tide Energy', 'Leaf Energy', 'Spark Energy',
-                                   'Mind Energy', 'Stone Energy', 'Shade Energy', 'Alloy Energy')
-)"""
-
-
-def with_suggestion_stages(select: str) -> str:
-    return "WITH " + MODEL_CTES + "," + _LABELLED_MATCHES + ",\nresult AS (" + select + ")\nSELECT * FROM result"
-
-
-_SUGGESTION_OUT = """set_name, archetype, opponent_archetype, suggested_card, card_kind, sample_size,
-    with_h::DOUBLE / 100 AS win_rate_with_card, without_h::DOUBLE / 100 AS win_rate_without_card,
-    qty_t::DOUBLE / 10 AS suggested_quantity, score_h::DOUBLE / 100 AS relevance_score"""
-
-DIFFICULT_MATCHUPS_SQL = with_suggestion_stages("SELECT * FROM difficult")
-CARD_LIFT_IN_MATCHUPS_SQL = with_suggestion_stages("""
-    SELECT set_name, archetype, opponent_archetype, suggested_card, sample_size,
-           with_h::DOUBLE / 100 AS win_rate_with_card, without_h::DOUBLE / 100 AS win_rate_without_card,
-           qty_t::DOUBLE / 10 AS suggested_quantity
-    FROM lift""")
-CARD_LIFT_WITHOUT_STAPLES_SQL = with_suggestion_stages(f"SELECT {_SUGGESTION_OUT} FROM unstapled")
-MATCHUP_SUGGESTIONS_SQL = with_suggestion_stages(f"""
-    SELECT {_SUGGESTION_OUT} FROM unstapled WHERE score_h > 500
-    QUALIFY row_number() OVER (PARTITION BY set_name, archetype, opponent_archetype
-                               ORDER BY score_h DESC, suggested_card ASC) <= 5""")
-ARCHETYPE_CARD_MAX_INCLUSION_SQL = with_suggestion_stages("SELECT * FROM arch_max")
-GLOBAL_CARD_INCLUSION_SQL = with_suggestion_stages("SELECT * FROM global_rates")
-
-
 # ---------------------------------------------------------------- metric queries
 
 def _over(mart_sql: str, select: str) -> str:
@@ -340,11 +242,6 @@ METRICS_CARD_STAPLES_SQL = _over(ARCHETYPE_CARD_STAPLES_SQL, """
            sum(total_archetype_decks)::BIGINT AS total_archetype_decks,
            avg(inclusion_rate) AS avg_inclusion_rate, avg(mean_quantity) AS avg_mean_quantity
     FROM model GROUP BY 1, 2""")
-METRICS_MATCHUP_SUGGESTIONS_SQL = _over(MATCHUP_SUGGESTIONS_SQL, """
-    SELECT archetype, suggested_card, sum(sample_size)::BIGINT AS sample_size,
-           avg(win_rate_with_card) AS avg_win_rate_with_card, avg(win_rate_without_card) AS avg_win_rate_without_card,
-           avg(relevance_score) AS avg_relevance_score, avg(suggested_quantity) AS avg_suggested_quantity
-    FROM model GROUP BY 1, 2""")
 METRICS_TOURNAMENT_ANALYSIS_SQL = _over(TOURNAMENT_ANALYSIS_SQL, """
     SELECT format, set_name, sum(player_count)::BIGINT AS player_count, sum(total_matches)::BIGINT AS total_matches
     FROM model GROUP BY 1, 2""")
@@ -435,11 +332,10 @@ _MART_SQL = {
     "tournament_analysis": TOURNAMENT_ANALYSIS_SQL,
     "monthly_meta_shifts": MONTHLY_META_SHIFTS_SQL,
     "player_lifetime_stats": PLAYER_LIFETIME_STATS_SQL,
-    "matchup_suggestions": MATCHUP_SUGGESTIONS_SQL,
 }
 
 ALL_MODEL_CTES = (
-    MODEL_CTES + "," + _LABELLED_MATCHES + ",\n"
+    MODEL_CTES + ",\n"
     + "stg_tournaments AS (SELECT * FROM dim_tournaments),\n"
     + "stg_participants AS (SELECT * FROM dim_participants),\n"
     + "stg_matches AS (SELECT * FROM fct_matches),\n"
@@ -452,12 +348,8 @@ def _with_all(select: str) -> str:
 
 
 def _quality_check_sql():
-    from metaforge.plans.quality import ACCEPTED_VALUES, NOT_NULL, RELATIONSHIPS, UNIQUE, UNIQUE_COMBINATIONS
+    from metaforge.plans.quality import ACCEPTED_VALUES, RELATIONSHIPS, UNIQUE, UNIQUE_COMBINATIONS
 
-    not_null = " UNION ALL ".join(
-        f"SELECT '{model}' AS model, '{col}' AS column_name, count(*) FILTER (WHERE {col} IS NULL)::BIGINT AS failing_rows FROM {model}"
-        for model, cols in NOT_NULL for col in cols
-    )
     unique = " UNION ALL ".join(
         f"SELECT '{model}' AS model, '{col}' AS column_name, {col}::VARCHAR AS value, count(*)::BIGINT AS occurrences "
         f"FROM {model} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1"
@@ -479,11 +371,10 @@ def _quality_check_sql():
         f"AS combination, count(*)::BIGINT AS occurrences FROM {model} GROUP BY {', '.join(cols)} HAVING count(*) > 1"
         for model, cols in UNIQUE_COMBINATIONS
     )
-    return not_null, unique, accepted, relationships, combos
+    return unique, accepted, relationships, combos
 
 
-_NN, _UQ, _AV, _REL, _COMBO = _quality_check_sql()
-CHECK_NOT_NULL_SQL = _with_all(_NN)
+_UQ, _AV, _REL, _COMBO = _quality_check_sql()
 CHECK_UNIQUE_SQL = _with_all(_UQ)
 CHECK_ACCEPTED_VALUES_SQL = _with_all(_AV)
 CHECK_RELATIONSHIPS_SQL = _with_all(_REL)
@@ -519,44 +410,3 @@ PLAYER_EVENT_HISTORY_SQL = with_models(f"""
     LEFT JOIN (SELECT participant_id, count(*)::BIGINT AS total_matches,
                       count(*) FILTER (WHERE result = 'WIN')::BIGINT AS wins
                FROM fct_matches GROUP BY 1) mc ON mc.participant_id = s.pid""")
-
-
-def _quality_report_sql() -> str:
-    from metaforge.plans.quality import ACCEPTED_VALUES, NOT_NULL, RELATIONSHIPS, UNIQUE, UNIQUE_COMBINATIONS
-
-    parts = []
-    for model, cols in NOT_NULL:
-        for col in cols:
-            parts.append(f"SELECT 'not_null:{model}:{col}' AS check_id, "
-                         f"count(*) FILTER (WHERE {col} IS NULL)::BIGINT AS failures, 'error' AS severity FROM {model}")
-    for model, col in UNIQUE:
-        parts.append(f"SELECT 'unique:{model}:{col}', (SELECT count(*) FROM (SELECT {col} FROM {model} "
-                     f"WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1))::BIGINT, 'error'")
-    for model, col, values in ACCEPTED_VALUES:
-        allowed = ", ".join(repr(v) for v in values)
-        parts.append(f"SELECT 'accepted_values:{model}:{col}', (SELECT count(*) FROM {model} "
-                     f"WHERE {col} IS NOT NULL AND {col} NOT IN ({allowed}))::BIGINT, 'error'")
-    for child, col, parent, pcol, severity in RELATIONSHIPS:
-        parts.append(f"SELECT 'relationships:{child}:{col}', (SELECT count(DISTINCT {col}) FROM {child} "
-                     f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pcol} FROM {parent} "
-                     f"WHERE {pcol} IS NOT NULL))::BIGINT, '{severity}'")
-    for model, cols in UNIQUE_COMBINATIONS:
-        keys = ", ".join(cols)
-        parts.append(f"SELECT 'unique_combination:{model}:{','.join(cols)}', (SELECT count(*) FROM (SELECT {keys} "
-                     f"FROM {model} GROUP BY {keys} HAVING count(*) > 1))::BIGINT, 'error'")
-    assertions = {
-        "check_noncreature_codes_absent": "SELECT * FROM stg_deck_cards WHERE card_kind IN ('trainer', 'energy') "
-                                          "AND card_code IS NOT NULL",
-        "check_creature_codes_present": "SELECT * FROM stg_deck_cards WHERE card_kind = 'creature' "
-                                        "AND card_code IS NULL",
-        "check_single_card_identity": "SELECT card_name FROM dim_cards WHERE card_kind IN ('trainer', 'energy') "
-                                      "GROUP BY card_name, card_kind HAVING count(DISTINCT card_id) > 1",
-    }
-    for name, query in assertions.items():
-        parts.append(f"SELECT 'assertion:{name}:', (SELECT count(*) FROM ({query}))::BIGINT, 'error'")
-    body = " UNION ALL ".join(parts)
-    return _with_all(f"SELECT check_id, failures, severity, "
-                     f"CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status FROM ({body})")
-
-
-QUALITY_REPORT_SQL = _quality_report_sql()

@@ -124,7 +124,7 @@ def archetype_card_max_inclusion(m: Models, staples: DataFrame | None = None) ->
 def global_card_inclusion(m: Models, used: DataFrame | None = None) -> DataFrame:
     """Per card name: the smallest decks_containing * 100 / labelled decks over its rows."""
     used = used if used is not None else cards_used(m)
-    rate = F.col("decks_containing") * 100.0 / m.labelled_count
+    rate = F.try_divide(F.col("decks_containing") * 100.0, m.labelled_count)  # NULL when no deck has a label
     return used.groupBy("card_name").agg(F.min(rate).alias("global_inclusion_rate"))
 
 

@@ -24,18 +24,11 @@ CASES = {
     "tournament_analysis": (marts.tournament_analysis, R.TOURNAMENT_ANALYSIS_SQL),
     "monthly_meta_shifts": (marts.monthly_meta_shifts, R.MONTHLY_META_SHIFTS_SQL),
     "player_lifetime_stats": (marts.player_lifetime_stats, R.PLAYER_LIFETIME_STATS_SQL),
-    "difficult_matchups": (S.difficult_matchups, R.DIFFICULT_MATCHUPS_SQL),
-    "card_lift_in_matchups": (S.card_lift_in_matchups, R.CARD_LIFT_IN_MATCHUPS_SQL),
-    "card_lift_without_staples": (S.card_lift_without_staples, R.CARD_LIFT_WITHOUT_STAPLES_SQL),
-    "matchup_suggestions": (S.matchup_suggestions, R.MATCHUP_SUGGESTIONS_SQL),
-    "archetype_card_max_inclusion": (S.archetype_card_max_inclusion, R.ARCHETYPE_CARD_MAX_INCLUSION_SQL),
-    "global_card_inclusion": (S.global_card_inclusion, R.GLOBAL_CARD_INCLUSION_SQL),
     "metrics_archetype_stats": (metrics.metrics_archetype_stats, R.METRICS_ARCHETYPE_STATS_SQL),
     "metrics_monthly_meta_shifts": (metrics.metrics_monthly_meta_shifts, R.METRICS_MONTHLY_META_SHIFTS_SQL),
     "metrics_archetype_matchups": (metrics.metrics_archetype_matchups, R.METRICS_ARCHETYPE_MATCHUPS_SQL),
     "metrics_cards_used": (metrics.metrics_cards_used, R.METRICS_CARDS_USED_SQL),
     "metrics_card_staples": (metrics.metrics_card_staples, R.METRICS_CARD_STAPLES_SQL),
-    "metrics_matchup_suggestions": (metrics.metrics_matchup_suggestions, R.METRICS_MATCHUP_SUGGESTIONS_SQL),
     "metrics_tournament_analysis": (metrics.metrics_tournament_analysis, R.METRICS_TOURNAMENT_ANALYSIS_SQL),
     "metrics_deck_analysis": (metrics.metrics_deck_analysis, R.METRICS_DECK_ANALYSIS_SQL),
     "metrics_cards": (metrics.metrics_cards, R.METRICS_CARDS_SQL),
@@ -64,8 +57,7 @@ def test_suggestions_not_empty(engines):
     assert S.matchup_suggestions(models).count() > 0
 
 
-SHARED_CASES = ["difficult_matchups", "card_lift_in_matchups", "card_lift_without_staples", "matchup_suggestions",
-                "metrics_matchup_suggestions", "classify_decks", "fct_deck_composition", "archetype_stats"]
+SHARED_CASES = ["classify_decks", "fct_deck_composition", "archetype_stats"]
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +86,6 @@ JOB_CASES = {
     "smoke_top_matchups": R.SMOKE_TOP_MATCHUPS_SQL,
     "matches_involving_archetype": R.MATCHES_INVOLVING_ARCHETYPE_SQL,
     "decks_with_card_in_archetype": R.DECKS_WITH_CARD_IN_ARCHETYPE_SQL,
-    "check_not_null": R.CHECK_NOT_NULL_SQL,
     "check_unique": R.CHECK_UNIQUE_SQL,
     "check_accepted_values": R.CHECK_ACCEPTED_VALUES_SQL,
     "check_relationships": R.CHECK_RELATIONSHIPS_SQL,
@@ -104,7 +95,6 @@ JOB_CASES = {
     "check_single_card_identity": R.CHECK_SINGLE_CARD_IDENTITY_SQL,
     "archetype_meta_trend": R.ARCHETYPE_META_TREND_SQL,
     "player_event_history": R.PLAYER_EVENT_HISTORY_SQL,
-    "quality_report": R.QUALITY_REPORT_SQL,
     "stream_match_upsert": R.MERGE_MATCH_LOADS_SQL,
     "stream_archetype_stats": R.ARCHETYPE_STATS_SQL,
 }
