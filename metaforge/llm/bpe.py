@@ -27,8 +27,8 @@ from metaforge.llm.arrow import add_columns
 
 #: How byte-level vocabularies cut a text before any merge.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Pieces of up to this many characters are remembered, and so many of them.
-CACHED_LENGTH, CACHED_PIECES = 48, 400_000
+#: Pieces of up to this many characters are remembered: the latest ones, up to twice this many.
+CACHED_LENGTH, CACHED_PIECES = 48, 150_000
 #: A rank after all others.
 NEVER = 1 << 60
 
@@ -52,9 +52,18 @@ def _newer() -> regex.Pattern:
     return regex.compile("[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(first, last)) + "]" if newer else r"(?!)")
 
 
+def _is_latin(text: str) -> bool:
+    """Whether all characters are among the first 256, which no Unicode version changes."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def cut(pattern: regex.Pattern, text: str) -> list[str]:
     """The parts of ``text`` that ``pattern`` finds, with characters classed as ``tokenizers`` does."""
-    if text.isascii() or not _newer().search(text):
+    if text.isascii() or _is_latin(text) or not _newer().search(text):
         return pattern.findall(text)
     parts, at = [], 0
     for part in pattern.findall(_newer().sub("\N{DAGGER}", text)):
@@ -64,16 +73,24 @@ def cut(pattern: regex.Pattern, text: str) -> list[str]:
 
 
 class Remembered(dict):
-    """Results by piece, computed when missing; long pieces are not kept and a full table starts anew."""
+    """Results by piece, computed when missing.
+
+    Long pieces are not kept. A full table becomes the old one, from which
+    pieces that come again move to the new one.
+    """
 
     def __init__(self, compute):
         super().__init__()
         self.compute = compute
+        self.old: dict = {}
 
     def __missing__(self, piece):
-        value = self.compute(piece)
+        value = self.old.get(piece)
+        if value is None:
+            value = self.compute(piece)
         if len(piece) <= CACHED_LENGTH:
             if len(self) >= CACHED_PIECES:
+                self.old = dict(self)
                 self.clear()
             self[piece] = value
         return value
@@ -126,7 +143,7 @@ class Vocabulary:
         """Whether ``right`` can follow ``left``; the table of pairs fills as they occur."""
         known = self.compatible.get((left, right))
         if known is None:
-            if len(self.compatible) > 2_000_000:
+            if len(self.compatible) > 400_000:
                 self.compatible.clear()
             known = self.compatible[left, right] = self.stay_apart(left, right)
         return known

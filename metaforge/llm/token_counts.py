@@ -9,6 +9,7 @@ fits a budget, without encoding again.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from itertools import accumulate
 from operator import sub
 from struct import pack
@@ -57,7 +58,8 @@ class PrefixCounter:
 
     def unit_steps(self, unit: str) -> bytes:
         """How the count changes with each character of a unit, as 32-bit integers."""
-        blank, *rest = cut(self.vocabulary.pieces, unit)
+        # Only white space of two or more characters is followed by another piece.
+        blank, *rest = cut(self.vocabulary.pieces, unit) if len(unit) > 1 and unit[:2].isspace() else [unit]
         counts = self.piece_counts(blank)
         if unit in ("'re", "'ve", "'ll"):
             counts[1] = 2  # without its end it is a mark and a letter, not a contraction
@@ -88,6 +90,12 @@ class PrefixCounter:
         return np.concatenate(found).astype(np.int32)
 
 
+@lru_cache(maxsize=1)
+def _counter(vocabulary: Vocabulary) -> PrefixCounter:
+    """One counter for all tasks of a Python worker, so that later tasks find the pieces of earlier ones."""
+    return PrefixCounter(vocabulary)
+
+
 def prefix_token_counts(docs: DataFrame, tokenizer: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``prefix_tokens``: element i is the token count of the first i characters.
 
@@ -99,7 +107,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer: str, text: str = "text", kee
     vocabulary = shared_vocabulary(docs.sparkSession, tokenizer)
 
     def start():
-        counter = PrefixCounter(vocabulary())
+        counter = _counter(vocabulary())
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             each = [counter.counts(t) if t else np.empty(0, np.int32) for t in texts.to_pylist()]
