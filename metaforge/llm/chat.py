@@ -1,9 +1,9 @@
 """Format conversations for training, and prove that the format can be read back.
 
 Each turn is rendered as ``<|im_start|>role``, a line break, the text and
-``<|im_end|>``. A deterministic parser reads the result again. Texts that hold
-control strings would come back as other turns; such texts are escaped, which
-puts a backslash into every ``<|``, until the parser recovers the source.
+``<|im_end|>``. A deterministic parser reads the result again, and accepts no
+control string inside a turn. Texts that hold one are escaped, which puts a
+backslash into every ``<|``, until the parser recovers the source.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from metaforge.llm.arrow import add_columns
 
 START, END = "<|im_start|>", "<|im_end|>"
 TURN = re.compile(re.escape(START) + r"(.*?)\n(.*?)" + re.escape(END) + "\n", re.S)
+#: Control strings of this and other formats, which a tokenizer may read as special tokens.
+CONTROL = re.compile(r"<\|\w+\|>")
 #: ``<``, any number of backslashes, ``|``: escaping adds a backslash, reading takes one away.
 ESCAPED, ESCAPABLE = re.compile(r"<\\(\\*)\|"), re.compile(r"<(\\*)\|")
 
@@ -47,7 +49,7 @@ def parse(rendered: str) -> tuple[list[Turn], list[tuple[int, int]]] | None:
     turns, spans, at = [], [], 0
     while at < len(rendered):
         turn = TURN.match(rendered, at)
-        if not turn:
+        if not turn or CONTROL.search(turn[1]) or CONTROL.search(turn[2]):
             return None
         turns.append((unescape_role(turn[1]), unescape(turn[2])))
         spans.append(turn.span(2))

@@ -38,7 +38,7 @@ def first_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]
     """Name and verdict of the longest rule (verdict, host, path) that holds the url; null without one.
 
     A rule holds for its host and all subdomains, where the path starts with
-    that of the rule. Longer hosts go before longer paths.
+    that of the rule. Length counts host and path together.
     """
     name = verdict = F.lit(None).cast("string")
     for own_verdict, own_host, own_path in sorted(rules, key=lambda r: (len(r[1]) + len(r[2]), r)):

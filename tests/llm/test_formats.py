@@ -16,6 +16,7 @@ def test_chat_reads_back():
         turns = [tuple("".join(chance.choice(parts) for _ in range(chance.randint(0, n))) for n in (2, 7)) for _ in range(3)]
         text, spans = chat.render(turns)
         assert chat.parse(text) == (turns, spans)
+        assert text.count(chat.START) == text.count(chat.END) == len(turns)  # none is left in a text
         assert [chat.unescape(text[a:b]) for a, b in spans] == [t for _, t in turns]
 
 
