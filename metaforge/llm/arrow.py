@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metaforge.sources.pages import ship_package
+from metaforge.sources.package import ship_package
 
 ROWS_AT_ONCE = 256
 
@@ -37,5 +37,7 @@ def add_columns(df: DataFrame, source: str, fields: list[T.StructField],
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *compute(part.columns[-1])], names=names)
+            batch = part = None
+            pa.default_memory_pool().release_unused()  # Arrow would keep the memory for later batches
 
     return df.select(*(F.col(f"`{c}`") for c in kept), F.col(source).alias("source of the new columns")).mapInArrow(run, schema)

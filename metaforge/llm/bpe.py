@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from functools import cache, cached_property
+from collections.abc import Callable
+from functools import cache, cached_property, partial
 from hashlib import sha256
 from struct import pack
 
@@ -19,6 +20,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from tokenizers.pre_tokenizers import ByteLevel
@@ -114,6 +116,7 @@ class Vocabulary:
             self.merges[pair] = rank
             self.parts.setdefault(new, (left, right, rank))
         self.compatible = {}
+        self.edge = cache(self._edge)  # its results go when the vocabulary goes
         self.lengths = [0] * (max(self.tokens) + 1)
         #: The longest token that is a proper prefix of each token, or -1.
         self.shorter = [-1] * len(self.lengths)
@@ -128,8 +131,7 @@ class Vocabulary:
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.codes = Remembered(self.encode_piece)
 
-    @cache
-    def edge(self, token: int, side: int) -> list[tuple[int, int]]:
+    def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that ``token`` has had at its left (0) or right (1) edge while it was merged
         from single bytes, each with the rank of the merge that ended it."""
         found = [(token, NEVER)]
@@ -224,19 +226,19 @@ class Vocabulary:
 _LOADED: dict[str, Vocabulary] = {}
 
 
-def shared_vocabulary(spark: SparkSession, path: str):
+def _load(key: str, spec: Broadcast) -> Vocabulary:
+    """The vocabulary of this Python worker. Tasks import this function by name, so all of a worker share it."""
+    if key not in _LOADED:
+        _LOADED.clear()
+        _LOADED[key] = Vocabulary(spec.value)
+    return _LOADED[key]
+
+
+def shared_vocabulary(spark: SparkSession, path: str) -> Callable[[], Vocabulary]:
     """A function that gives tasks the vocabulary at ``path``, a file the driver reads; built once in each Python worker."""
     with open(path, encoding="utf-8") as file:
         text = file.read()
-    spec, key = spark.sparkContext.broadcast(text), sha256(text.encode()).hexdigest()
-
-    def get() -> Vocabulary:
-        if key not in _LOADED:
-            _LOADED.clear()
-            _LOADED[key] = Vocabulary(spec.value)
-        return _LOADED[key]
-
-    return get
+    return partial(_load, sha256(text.encode()).hexdigest(), spark.sparkContext.broadcast(text))
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
