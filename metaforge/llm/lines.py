@@ -58,11 +58,12 @@ def _longer(ranked: DataFrame, depth: int, min_words: int) -> DataFrame:
 def later_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
     """Lines to remove, as an array ``gone`` of line numbers for each document (``doc``, ``content``) that has any."""
     spark = docs.sparkSession
-    lines = docs.select(*_document(id, text), F.posexplode(F.split(text, CUT, -1)).alias("pos", "line"))
-    line = F.regexp_replace("line", r"^\s+|\s+$", "")
-    words = F.size(F.split(line, r"\s+"))
-    runs = lines.select(*DOCUMENT, "pos", F.lit(1).alias("length"), F.xxhash64(line).alias("left"),
-                        F.xxhash64(F.lit(1), line).alias("right"), words.alias("first"))
+    trimmed = F.transform(F.split(text, CUT, -1), lambda line: F.regexp_replace(line, r"^\s+|\s+$", ""))
+    lines = F.transform(trimmed, lambda line: F.struct(
+        F.xxhash64(line).alias("left"), F.xxhash64(F.lit(1), line).alias("right"), F.size(F.split(line, r"\s+")).alias("first")))
+    # Repeated rows are one document. They meet as hashes, so that no text is shuffled.
+    once = docs.select(*_document(id, text), lines.alias("lines")).dropDuplicates([*DOCUMENT])
+    runs = once.select(*DOCUMENT, F.posexplode("lines").alias("pos", "line")).select(*DOCUMENT, "pos", F.lit(1).alias("length"), "line.*")
     copies, depth = [], 1
     while True:
         path = fresh_dir(spark, "line-runs")

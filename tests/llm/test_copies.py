@@ -41,6 +41,14 @@ def test_odd_documents(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_count_as_one_document(spark):
+    passage = "\n".join(" ".join(f"l{i}w{j}" for j in range(10)) for i in range(8))
+    rows = [(1, f"one\n{passage}"), (2, f"two\n{passage}\nend"), (2, f"two\n{passage}\nend"), (None, "short\nlines"), (None, "short\nlines")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(map(tuple, drop_repeated_lines(docs).collect()), key=str)
+    assert found == sorted([(1, rows[0][1], 0), *[(2, "two\nend", 8)] * 2, *[(None, "short\nlines", 0)] * 2], key=str)
+
+
 def test_near_copies_equal_all_pairs(spark):
     chance = random.Random(6)
     texts = []
