@@ -32,7 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    return leaks.find_leaks(docs, read(spark, base, "benchmark")).filter(F.size("leaked_items") == 0).select(docs.columns)
+    return leaks.find_leaks(docs, read(spark, base, "benchmark")).filter(F.size("leaks") == 0).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

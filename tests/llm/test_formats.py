@@ -69,3 +69,11 @@ def test_pipeline(spark, root):
     assert 0 < len(rows) < before.count()
     assert len({r["decoded"] for r in rows}) == len(rows)
     assert all(r["n_tokens"] for r in rows)
+
+
+def test_passages_of_items_without_an_id_are_leaks_too(spark, tmp_path):
+    items = [(None, "all of these words belong to an item without any id"), (1, "short item")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, f"So {items[0][1]}."), (2, "A short item."), (3, "own words"), (4, None)], "doc_id long, text string")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(r["doc_id"] for r in left.collect()) == [3, 4]
