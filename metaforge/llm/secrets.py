@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 ASSIGNED = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-#: A run of at least 20 code characters that holds a digit, tried only where the run begins.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}"
+#: A run of at least 20 code characters, tried only where the run begins.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Bits for each character from which a window of a character class counts as random.
-ENTROPY = {"hex": 3.0, "alphanumeric": 3.7, "symbols": 3.9}
+ENTROPY = {"hex": 3.0, "letters": 3.6, "alphanumeric": 3.7, "symbols": 3.9}
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-#: Long strings that are no secrets: UUIDs, dates, paths of plain words, sample keys.
+#: Names of several words, told apart by case or signs: no small letter stands alone, as many do in random strings.
+NAME = r"^(?=.*([a-z][A-Z]|[A-Z][a-z]|[A-Za-z][+/_=-]+[A-Za-z]))(?!.*(?<![a-z])[a-z](?![a-z]))[A-Za-z+/_=-]+$"
+#: Long strings that are no secrets: UUIDs, dates, paths of plain words, sample keys, alphabets, names.
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^\d{4}-\d\d-\d\d",
-           r"^/?([A-Za-z_-]+/)+[A-Za-z_-]*\d*$", r"(?i)example|sample|placeholder")
+           r"^/?([A-Za-z_-]+/)+[A-Za-z_-]*\d*$", r"(?i)example|sample|placeholder|abcdefgh", NAME)
 NO_MATCH = "CAST(array() AS array<struct<start: int, end: int, value: string>>)"
 
 
@@ -74,8 +76,9 @@ def window_entropy(text: Column) -> Column:
 
 
 def looks_random(value: Column, allowed: Sequence[str]) -> Column:
-    """Whether a string mixes letters and digits, is on no allow-list, and reaches the entropy of its class."""
+    """Whether a string holds letters, is on no allow-list, and reaches the entropy of its class."""
     least = (F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), ENTROPY["hex"])
+             .when(value.rlike("^[A-Za-z]+$"), ENTROPY["letters"])
              .when(value.rlike("^[A-Za-z0-9]+$"), ENTROPY["alphanumeric"]).otherwise(ENTROPY["symbols"]))
     listed = F.lit(False)
     for pattern in allowed:
@@ -89,7 +92,9 @@ def find_secrets(docs: DataFrame, text: str = "text", allowed: Sequence[str] = A
     Kinds are ``assign`` (a value of 6 or more characters given to a password,
     token or key), ``access`` (access key ids), ``hex`` (24 or more hex digits)
     and ``entropy`` (other random-looking strings that overlap none of these;
-    ``allowed`` holds patterns of strings to leave out). A null or empty text
+    ``allowed`` holds patterns of strings to leave out). A random key of
+    20 letters can look like words and is then missed: about one in three of
+    small letters alone, one in fifteen of both cases. A null or empty text
     has an empty array. Repeated rows give repeated results; an existing
     column named ``secrets`` is replaced, others stay.
     """

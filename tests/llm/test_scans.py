@@ -36,6 +36,15 @@ def test_random_strings_and_allowed_ones(spark):
     assert found == {0: [("entropy", 4, 27)], 1: [], 2: [], 3: []}
 
 
+def test_random_strings_of_letters_alone(spark):
+    # Made-up keys without a digit, and names and words that are none.
+    keys = ["xKqZmLwvTbRnYcHdNPfJs", "qzkxwvjmfhbtrnypgdclsuea", "QWXZKVJMBTRNYPGDCLHF"]
+    names = ["getApplicationContextFactory", "MAX_REDIRECTS_PER_CONNECTION", "internationalisations", "state-of-the-art-solutions", "-" * 30]
+    docs = spark.createDataFrame([(t,) for t in keys + names], "text string")
+    found = {r["text"]: [tuple(s) for s in r["secrets"]] for r in secrets.find_secrets(docs).collect()}
+    assert found == {k: [("entropy", 0, len(k))] for k in keys} | {n: [] for n in names}
+
+
 def expected_leaks(text, items):
     def words(t):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
