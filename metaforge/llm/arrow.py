@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,10 +14,10 @@ from metaforge.sources.package import ship_package
 ROWS_AT_ONCE = 256
 
 
-def add_columns(df: DataFrame, source: str, fields: list[T.StructField],
+def add_columns(df: DataFrame, source: str | Column, fields: list[T.StructField],
                 start: Callable[[], Callable[[pa.Array], list[pa.Array]]],
                 keep: list[str] | None = None) -> DataFrame:
-    """``df`` with ``fields`` computed from the column ``source``.
+    """``df`` with ``fields`` computed from ``source``, a column or its name.
 
     ``start`` runs once in each task and returns the function that turns a
     batch of source values into one array for each field. ``keep`` names the
@@ -40,4 +40,4 @@ def add_columns(df: DataFrame, source: str, fields: list[T.StructField],
             batch = part = None
             pa.default_memory_pool().release_unused()  # Arrow would keep the memory for later batches
 
-    return df.select(*(F.col(f"`{c}`") for c in kept), F.col(source).alias("source of the new columns")).mapInArrow(run, schema)
+    return df.select(*(F.col(f"`{c}`") for c in kept), (F.col(source) if isinstance(source, str) else source).alias("source of the new columns")).mapInArrow(run, schema)

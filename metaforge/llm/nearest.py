@@ -1,82 +1,80 @@
 """Exact top-k search by inner product, score at a time.
 
-Vectors are searched in blocks. In a block, each dimension has a posting list
-ordered by impact, the size of the component. A query takes segments of all
-lists by falling quantised impact on its score, and adds them to the scores so
-far. What is left in the lists bounds how far any score can still move. Once
-this proves that only few vectors can be among the best, these are scored
-exactly.
+The components of a block of vectors are kept in segments by quantised impact,
+their size. Queries take the segments by falling impact and add them to the
+scores so far. The norm of what is left of each vector bounds how far its score
+can still move; once this proves that only few vectors can be among the best,
+the search stops and these are scored exactly.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metaforge.sources.package import ship_package
+from metaforge.llm.vector_blocks import search_blocks, whole_numbers
 
-#: Rows of a block of vectors, and of queries that meet a block in one task.
-BLOCK_ROWS, QUERY_ROWS = 16_384, 1_024
-#: Each step goes down to this share of the highest impact.
-LEVELS = (0.5, 0.3, 0.2, 0.13, 0.08, 0.05, 0.03, 0.0)
-
-
-def quantise(vector: Column, scale: int) -> Column:
-    """Components times ``scale``, rounded down."""
-    return F.transform(vector, lambda x: F.floor(scale * x.cast("double")))
+#: Lower ends of the segments, as shares of the root mean square of a block's components.
+IMPACTS = (1.2, 0.7, 0.4, 0.2, 0.1, 0.0)
+#: Scores held at once: rows of a block times queries.
+SCORES = 4_000_000
 
 
 class ImpactIndex:
-    """Posting lists of a block of integer vectors."""
+    """Segments of a block of integer vectors, by falling impact."""
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
-        size = np.abs(vectors)
-        self.order = np.argsort(-size, axis=0, kind="stable").T.copy()
-        self.values = np.take_along_axis(vectors, self.order.T, 0).T.copy()
-        self.sizes = -np.abs(self.values)  # rising, for searchsorted
-
-    def possible(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Rows that can be among the ``k`` with the highest scores, all ties included."""
-        rows = len(self.vectors)
+        size = np.abs(vectors.astype(np.float64))
+        scale = np.sqrt((size**2).mean()) if size.size else 0.0
+        self.norms = np.sqrt((size**2).sum(1))
+        #: Components of each segment (all others zero), and the norm of what comes after it in each vector.
+        self.segments: list[tuple[np.ndarray, np.ndarray]] = []
+        above = np.inf
+        for impact in IMPACTS:
+            least = impact * scale
+            part = np.where((size >= least) & (size < above), vectors, 0).astype(np.float64)
+            self.segments.append((part, np.sqrt((np.where(size < least, size, 0)**2).sum(1))))
+            above = least
+
+    def possible(self, queries: np.ndarray, k: int) -> tuple[list[np.ndarray], int]:
+        """For each query the rows that can be among the ``k`` with the highest scores, all ties included.
+
+        Also returns how many segments of all queries together were left unread.
+        """
+        rows, found, unread = len(self.vectors), [np.arange(len(self.vectors))] * len(queries), 0
         if rows <= 4 * k:
-            return np.arange(rows)
-        scores = np.zeros(rows, np.int64)
-        reached = np.zeros(len(query), np.int64)
-        weights = np.abs(query)
-        highest = int((weights * -self.sizes[:, 0]).max())
-        for level in LEVELS:
-            left = 0
-            for d in np.flatnonzero(weights):
-                end = rows if not level else int(np.searchsorted(self.sizes[d], -level * highest / weights[d], "right"))
-                begin = reached[d]
-                if end > begin:
-                    scores[self.order[d, begin:end]] += query[d] * self.values[d, begin:end]
-                    reached[d] = end
-                if reached[d] < rows:
-                    left += int(weights[d] * -self.sizes[d, reached[d]])
-            least = np.partition(scores, rows - k)[rows - k] - left  # k vectors score this at least
-            found = np.flatnonzero(scores + left >= least)
-            if len(found) <= max(4 * k, rows // 50):
+            return found, unread
+        open_, norms = np.arange(len(queries)), np.sqrt((queries.astype(np.float64)**2).sum(1))
+        scores = np.zeros((len(queries), rows))
+        for step, (part, rest) in enumerate(self.segments, 1):
+            scores += queries[open_] @ part.T
+            # Cauchy-Schwarz for the rest, and room for rounding in the sums.
+            left = norms[open_, None] * (rest + 1e-12 * self.norms)
+            least = np.partition(scores - left, rows - k, 1)[:, rows - k]  # k vectors score this at least
+            can = scores + left >= least[:, None]
+            done = (can.sum(1) <= max(4 * k, rows // 50)) | (step == len(self.segments))
+            for at in np.flatnonzero(done):
+                found[open_[at]] = np.flatnonzero(can[at])
+            unread += int(done.sum()) * (len(self.segments) - step)
+            open_, scores = open_[~done], scores[~done]
+            if not len(open_):
                 break
-        return found
-
-    def best(self, query: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and exact scores of the ``k`` best, ties to the smaller id."""
-        rows = self.possible(query, k)
-        scores = self.vectors[rows] @ query
-        first = np.lexsort((ids[rows], -scores))[:k]
-        return rows[first], scores[first]
-
+        return found, unread
 
-def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
-    """Vectors as rows; shorter ones are filled up with zeros."""
-    out = np.zeros((len(vectors), width), np.int64)
-    for row, vector in zip(out, vectors):
-        row[:len(vector)] = vector
-    return out
+    def best(self, queries: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Rows and exact scores of the ``k`` best for each query, ties to the smaller id."""
+        out = []
+        at_once = max(1, SCORES // max(1, len(self.vectors)))
+        for at in range(0, len(queries), at_once):
+            some = queries[at:at + at_once]
+            for query, rows in zip(some, self.possible(some, k)[0]):
+                scores = self.vectors[rows] @ query
+                first = np.lexsort((ids[rows], -scores))[:k]
+                out.append((rows[first], scores[first]))
+        return out
 
 
 def top_k(vectors: DataFrame, queries: Column, k: int = 10, scale: int = 1024, id: str = "vec_id",
@@ -91,34 +89,24 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 10, scale: int = 1024, i
     that both have. Repeated rows are candidates each, also for one another,
     but as queries they are one. Other columns are left out.
     """
-    ship_package(vectors.sparkSession)
-    v = F.col(vector)
-    sound = F.col(id).isNotNull() & v.isNotNull() & ~F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    rows = vectors.filter(F.coalesce(sound, F.lit(False))).select(F.col(id).cast("long").alias("vec_id"), quantise(v, scale).alias("v"),
-                                                                queries.alias("asks"))
-    counts = rows.agg(F.count("*"), F.count_if("asks")).first()
-    blocks, groups = -(-counts[0] // BLOCK_ROWS) or 1, -(-counts[1] // QUERY_ROWS) or 1
-    # Each block of vectors meets each group of queries in one task.
-    number = F.xxhash64("vec_id", "v")
-    every = rows.withColumn("block", F.pmod(number, F.lit(blocks)))
-    every = every.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).select("block", "group", "vec_id", "v")
-    asking = rows.filter("asks").dropDuplicates(["vec_id", "v"]).withColumn("group", F.pmod(number, F.lit(groups)).cast("int"))
-    asking = asking.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))).select(
-        "block", "group", "vec_id", "v", number.alias("query"))
-
-    def search(own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(own) and len(asked):
-            width = max(own["v"].map(len).max(), asked["v"].map(len).max())
-            ids, index = own["vec_id"].to_numpy(), ImpactIndex(_matrix(own["v"], width))
-            for query_id, query, q in zip(asked["vec_id"], asked["query"], _matrix(asked["v"], width)):
-                places, scores = index.best(q, ids, k + 1)
-                itself = (ids[places] == query_id) & (index.vectors[places] == q).all(1)
-                found.append(pd.DataFrame({"query_id": query_id, "query": query, "vec_id": ids[places], "score": scores, "itself": itself}))
-        return pd.concat(found) if found else pd.DataFrame({c: [] for c in ("query_id", "query", "vec_id", "score", "itself")})
-
-    best = every.groupBy("block", "group").cogroup(asking.groupBy("block", "group")).applyInPandas(
-        search, "query_id long, query long, vec_id long, score long, itself boolean")
+    rows = whole_numbers(vectors, id, vector, scale, queries.alias("asks"))
+    asking = rows.filter("asks").select("id", "v").dropDuplicates().withColumn("ask", F.struct(F.xxhash64("id", "v").alias("query")))
+
+    def index(block: pa.Table, own: np.ndarray):
+        ids, segments = block["id"].to_numpy(), ImpactIndex(own)
+
+        def search(asked: pa.Table, wanted: np.ndarray) -> pa.RecordBatch:
+            found = segments.best(wanted, ids, k + 1)
+            counts = [len(places) for places, _ in found]
+            places, scores = (np.concatenate(part) for part in zip(*found))
+            asker, query = asked["id"].to_numpy(), asked["ask"].combine_chunks().field("query").to_numpy()
+            itself = (ids[places] == np.repeat(asker, counts)) & (own[places] == np.repeat(wanted, counts, 0)).all(1)
+            return pa.RecordBatch.from_arrays([pa.array(np.repeat(asker, counts)), pa.array(np.repeat(query, counts)), pa.array(ids[places]),
+                                               pa.array(scores), pa.array(itself)], ["query_id", "query", "vec_id", "score", "itself"])
+
+        return search
+
+    best = search_blocks(rows.select("id", "v"), asking, index, "query_id long, query long, vec_id long, score long, itself boolean")
     one = Window.partitionBy("query_id", "query")
     ranked = best.withColumn("place", F.row_number().over(one.orderBy(F.desc("score"), "vec_id", F.desc("itself"))))
     own_place = F.min(F.when(F.col("itself"), F.col("place"))).over(one)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metaforge.llm import bpe, leaks, lines, near_copies, nearest, quality, secrets, token_counts
+from metaforge.llm import bpe, infill, leaks, lines, near_copies, nearest, quality, secrets, token_counts
 
 
 def byte_bpe_file() -> str:
@@ -64,3 +64,11 @@ def near_copy_groups(spark: SparkSession, base: str) -> DataFrame:
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """How likely each document is prose, and whether to keep it."""
     return quality.score_quality(read(spark, base, "documents"), keep=["doc_id"])
+
+
+def infilled_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Where all documents are cut, and hashes of their rearranged and of their restored texts."""
+    filled = infill.fill_in_middle(read(spark, base, "documents"), keep=["doc_id"])
+    return infill.restore_texts(filled).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))

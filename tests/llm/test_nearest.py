@@ -3,9 +3,10 @@
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from metaforge.llm import nearest
+from metaforge.llm import nearest, vector_blocks
 
 
 def expected(rows, k):
@@ -21,9 +22,7 @@ def expected(rows, k):
     return sorted(found)
 
 
-def test_equals_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(nearest, "BLOCK_ROWS", 150)
-    monkeypatch.setattr(nearest, "QUERY_ROWS", 2)
+def test_equals_all_pairs(spark):
     chance = random.Random(5)
     rows = [(i, [round(chance.gauss(0, 0.3), 1 if i % 3 else 6) for _ in range(6)]) for i in range(600)]
     rows += [(700, None), (None, [0.1] * 6), (800, [0.1, None, 0.2, 0.0, 0.0, 0.0]), (801, [math.nan] * 6), (802, [math.inf] * 6),
@@ -34,3 +33,19 @@ def test_equals_all_pairs(spark, monkeypatch):
     few = vectors.filter("vec_id < 4")
     assert sorted(map(tuple, nearest.top_k(few, asked).collect())) == expected([r for r in rows if r[0] is not None and r[0] < 4], 10)
     assert nearest.top_k(vectors.limit(0), asked).count() == 0
+
+
+def test_several_blocks_give_the_same(spark, monkeypatch):
+    monkeypatch.setattr(vector_blocks, "BLOCK_BYTES", 4_000)
+    test_equals_all_pairs(spark)
+
+
+def test_real_vectors_stop_early(spark, root):
+    rows = nearest.whole_numbers(spark.read.parquet(f"{root}/sf0.1/embeddings.parquet"), "vec_id", "embedding", 1024)
+    vectors = np.array([r["v"] for r in rows.collect()])
+    queries = vectors[::100]
+    found, unread = nearest.ImpactIndex(vectors).possible(queries, 11)
+    assert unread >= len(queries)  # a segment or more of each query
+    scores = queries @ vectors.T
+    for own, rows in zip(scores, found):
+        assert set(np.flatnonzero(own >= np.sort(own)[-11])) <= set(rows)
