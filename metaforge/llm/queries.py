@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metaforge.llm import bpe, infill, leaks, lines, near_copies, nearest, quality, secrets, token_counts
+from metaforge.llm import bpe, infill, leaks, lines, near_copies, nearest, personal, quality, secrets, token_counts
 
 
 def byte_bpe_file() -> str:
@@ -72,3 +72,8 @@ def infilled_documents(spark: SparkSession, base: str) -> DataFrame:
     return infill.restore_texts(filled).select(
         "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in all documents."""
+    return personal.personal_digests(personal.find_personal_data(read(spark, base, "documents"), keep=["doc_id"]))
