@@ -1,9 +1,11 @@
 """Link documents whose sets of five-word shingles are nearly the same.
 
 Texts with the same set are one class. MinHash signatures of the classes are
-cut into bands; classes that share a band are candidates. Connected candidates
-meet in tasks of bounded size, which compare the full sets of all pairs and
-return counts and groups, never the pairs.
+cut into bands; classes that share a band are candidates. Candidates meet in
+tasks of bounded size, which compare full sets and return counts and groups,
+never the pairs. A group of connected candidates is compared as a whole or
+band by band, whichever moves less data: copies of one text share nearly all
+bands, while texts that chance matches have chained share few.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,10 +98,18 @@ def _with_shingles(docs: DataFrame) -> DataFrame:
 def linked(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """Links and groups among the rows of one task.
 
-    A row has a node, how many documents it stands for, its shingles, and
-    whether it is of the first part; if both parts are there, only pairs
-    across them count. Overlaps come from posting lists of shingles.
+    A row has a node, how many documents it stands for, and its shingles. If
+    the task compares two parts of a group (``low`` and ``high`` differ), only
+    pairs across them count; ``first`` tells the parts apart. If it compares
+    the rows of one band, a pair counts where that is the first band they share.
+    Overlaps come from posting lists of shingles.
     """
+    first, copies = group["first"].to_numpy(), group["copies"].to_numpy()
+    across = group["low"].iat[0] != group["high"].iat[0]
+    if across and first.all() or not first.any():
+        return pd.DataFrame({"u": [], "v": [], "links": []})
+    band = group["key"].iat[0] if group["by_band"].iat[0] else None
+    bands = np.stack(group["bands"]) if band is not None else None
     sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
     sizes = np.array([len(s) for s in sets])
     _, terms = np.unique(np.concatenate(sets), return_inverse=True)
@@ -107,8 +117,6 @@ def linked(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
     postings = owner[np.argsort(terms, kind="stable")]
     ends = np.cumsum(np.bincount(terms))
     begins = np.concatenate([[0], ends[:-1]])
-    first, copies = group["first"].to_numpy(), group["copies"].to_numpy()
-    across = not first.all() and first.any()
     links, label = np.zeros(len(sets), np.int64), np.arange(len(sets))
     at = 0
     for i, size in enumerate(sizes):
@@ -121,6 +129,8 @@ def linked(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
         if across:
             near &= first[:i] != first[i]
         others = np.flatnonzero(near)
+        if band is not None and len(others):
+            others = others[bands[i][(bands[others] == bands[i]).argmax(1)] == band]
         if len(others):
             links[i] += copies[others].sum()
             links[others] += copies[i]
@@ -132,8 +142,31 @@ def linked(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
     return pd.DataFrame({"u": nodes[found], "v": least[found], "links": links[found]})
 
 
+def _meetings(classes: DataFrame) -> DataFrame:
+    """Each class that has candidates, with its ``meetings``: key, whether it is a band, and in how many blocks it is compared."""
+    def blocks(size: str) -> Column:
+        return F.ceil(F.col(size) / BLOCK_SHINGLES)
+
+    members = classes.select("node", "size", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("v"), F.sum("size").alias("in_band")).filter("n > 1").drop("n")
+    candidates = connected_components(members.join(shared, "band").select(F.col("node").alias("u"), "v"))
+    groups = candidates.unionByName(candidates.select(F.col("root").alias("node"), "root").distinct())
+
+    # What the comparison of a group moves: its sets, once for each block.
+    whole = groups.join(classes.select("node", "size"), "node").groupBy("root").agg(F.sum("size").alias("in_group"))
+    banded = shared.join(groups, F.col("v") == F.col("node")).groupBy("root").agg(F.sum(F.col("in_band") * blocks("in_band")).alias("by_bands"))
+    plan = whole.join(banded, "root").select("root", blocks("in_group").alias("blocks"),
+                                             (F.col("by_bands") < F.col("in_group") * blocks("in_group")).alias("by_band"))
+    groups = groups.join(plan, "root")
+    by_group = groups.filter("NOT by_band").select("node", F.col("root").alias("key"), "by_band", "blocks")
+    by_band = members.join(groups.filter("by_band").select("node", "by_band"), "node").join(shared, "band").select(
+        "node", F.col("band").alias("key"), "by_band", blocks("in_band").alias("blocks"))
+    meeting = F.struct("key", "by_band", F.col("blocks").cast("int").alias("blocks"))
+    return by_group.unionByName(by_band).groupBy("node").agg(F.collect_list(meeting).alias("meetings"))  # one for each band at most
+
+
 def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = 0.8,
-                recall: float = 0.999) -> DataFrame:
+                recall: float = 0.9999) -> DataFrame:
     """One row for each of ``docs``: ``doc``, ``content`` (a hash of the text), ``group_id``, ``n_links`` and ``is_first``.
 
     Two documents are linked when their sets of five-word shingles have a
@@ -160,23 +193,18 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", similar
         F.first("size").alias("size"), F.first("bands").alias("bands"))
     classes = written(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
 
-    members = classes.select("node", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("v")).filter("n > 1")
-    candidates = connected_components(members.join(shared, "band").select(F.col("node").alias("u"), "v"))
-
-    # All nodes of a group of candidates, with their texts, in blocks that a task can compare.
-    groups = candidates.unionByName(candidates.select(F.col("root").alias("node"), "root").distinct())
-    groups = groups.join(classes.select("node", "copies", "size", "sample"), "node")
-    blocks = groups.groupBy("root").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    groups = groups.join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    same = docs["doc"].eqNullSafe(groups["sample.doc"]) & (docs["content"] == groups["sample.content"])
-    texts = groups.hint("shuffle_hash").join(docs, same).select("node", "root", "copies", "blocks", "own", "text")
-    sets = _with_shingles(texts).dropDuplicates(["node"])
+    # The texts of all candidates, in blocks that a task can compare.
+    chosen = written(_meetings(classes), "candidates").join(classes.select("node", "copies", "sample", "bands"), "node")
+    same = docs["doc"].eqNullSafe(chosen["sample.doc"]) & (docs["content"] == chosen["sample.content"])
+    texts = chosen.hint("shuffle_hash").join(docs, same).select("node", "copies", "bands", "meetings", "text")
+    sets = _with_shingles(texts).dropDuplicates(["node"]).withColumn("meeting", F.explode("meetings")).select(
+        "node", "copies", "shingles", "meeting.*", F.when(F.col("meeting.by_band"), F.col("bands")).alias("bands"))
+    sets = sets.withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least("own", other).alias("low"), F.greatest("own", other).alias("high")))
     tasks = sets.withColumn("pair", F.explode(pairs)).select(
-        "root", "pair.low", "pair.high", "node", "copies", "shingles", (F.col("own") == F.col("pair.low")).alias("first"))
-    found = written(tasks.groupBy("root", "low", "high").applyInPandas(
+        "key", "by_band", "pair.low", "pair.high", "node", "copies", "bands", "shingles", (F.col("own") == F.col("pair.low")).alias("first"))
+    found = written(tasks.groupBy("key", "by_band", "low", "high").applyInPandas(
         lambda group: linked(group, similarity), "u long, v long, links long"), "links")
 
     roots = connected_components(found)

@@ -308,6 +308,8 @@ def personal_digests(found: DataFrame) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter(usual, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     usual = F.filter("personal", lambda s: s["usual"])
-    counts = [F.size(F.filter(usual, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(joined(usual), 256).alias("base_sha256"), joined(F.col("personal")).alias("spans"))
+    return found.select("doc_id", *map(count, KINDS), F.sha2(joined(usual), 256).alias("base_sha256"), joined(F.col("personal")).alias("spans"))

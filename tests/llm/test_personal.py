@@ -3,6 +3,7 @@
 All names, addresses and numbers are made up for the test.
 """
 
+import hashlib
 import itertools
 import math
 import random
@@ -48,6 +49,16 @@ def test_usual_forms(spark):
     assert personal.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_digests(spark):
+    texts = ["x@y.zz, 10.0.0.1 or josé@example.com", None, "+1 (826) 555-4081 190.137.223.204"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in personal.personal_digests(personal.find_personal_data(docs)).collect()}
+    spans = ["email:0:6,ip:8:16", "", "ip:18:33"]
+    assert {i: r["base_sha256"] for i, r in rows.items()} == {i: hashlib.sha256(s.encode()).hexdigest() for i, s in enumerate(spans)}
+    assert [rows[i]["spans"] for i in range(3)] == ["email:0:6,ip:8:16,email:20:36", "", "phone:0:17,ip:18:33"]
+    assert [(r["n_email"], r["n_ip"], r["n_card"], r["n_phone"]) for r in (rows[0], rows[1], rows[2])] == [(1, 1, 0, 0), (0, 0, 0, 0), (0, 1, 0, 0)]
+
+
 def splits(spans):
     """All sets of spans that don't overlap."""
     for n in range(len(spans) + 1):
