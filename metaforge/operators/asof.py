@@ -9,7 +9,7 @@ from metaforge.operators.sizing import broadcast_if_bounded
 
 # Period tables up to this many rows are broadcast; larger ones use a
 # year-bucketed equi-join.
-MAX_BROADCAST_PERIODS = 100_000
+MAX_BROADCAST_PERIODS = 1_000
 
 
 def period_intervals(periods: DataFrame, name: str = "set_name", start: str = "release_date") -> DataFrame:
@@ -69,3 +69,11 @@ def assign_period(
         & (bucketed["_end"].isNull() | (d < bucketed["_end"]))
     )
     return keyed.join(bucketed, cond, "left").drop("_start", "_end", "_year")
+
+
+def next_period(periods: DataFrame, name: str = "set_name", start: str = "release_date") -> DataFrame:
+    """Each period's name and ``next_<name>``: the one with the earliest later start, ties to the smallest name, else NULL."""
+    intervals = period_intervals(periods, name, start)
+    after = intervals.select(F.col("_start").alias("_end"), F.col(name).alias(f"next_{name}"))
+    return periods.select(name, F.col(start).alias("_start")).join(intervals.drop(name), "_start", "left").join(
+        after, "_end", "left").select(name, f"next_{name}")

@@ -12,7 +12,7 @@ and finish with map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metaforge.functions.keys import surrogate_key
@@ -271,3 +271,54 @@ def player_event_history(m: Models) -> DataFrame:
         .select("player_name", "tournament_url", "set_name", "place", "record", "site_deck", "archetype",
                 "total_matches", "wins", pct("wins", "total_matches").alias("win_rate"))
     )
+
+
+def deck_choice_by_period(m: Models) -> DataFrame:
+    """Per (set_name, archetype): how common it is, and its expected win rate against the field of its period.
+
+    ``field_share`` is the archetype's part of the period's labelled
+    participants. ``expected_win_rate`` weights the win rate against each
+    opponent archetype by that opponent's share, over the opponents met (NULL
+    if none was); ``field_covered`` is the part of the field that they make up.
+    Ties are non-wins, mirror matchups count, unlabelled opponents don't. Rates
+    are fractions from 0 to 1. A NULL period is a group of its own.
+    """
+    decks = m.labelled_participants.groupBy("set_name", "archetype").agg(F.count("*").alias("participants"))
+    in_period = F.sum("participants").over(Window.partitionBy("set_name"))  # over one row per archetype
+    field = decks.withColumn("_all", in_period)
+    met = archetype_matchups(m).filter(F.col("p2_archetype") != UNKNOWN).groupBy(
+        F.col("set_name").alias("_set"), F.col("p1_archetype").alias("_player"), F.col("p2_archetype").alias("_opponent")
+    ).agg((F.sum("wins") / F.sum("total_matches")).alias("_rate"))
+    other = field.select(F.col("set_name").alias("_field_set"), F.col("archetype").alias("_opponent"), F.col("participants").alias("_decks"))
+    expected = met.join(other, met["_set"].eqNullSafe(other["_field_set"]) & (met["_opponent"] == other["_opponent"])).groupBy(
+        "_set", "_player").agg(F.sum("_decks").alias("_covered"), F.sum(F.col("_rate") * F.col("_decks")).alias("_weighted"))
+    return field.join(expected, F.col("set_name").eqNullSafe(F.col("_set")) & (F.col("archetype") == F.col("_player")), "left").select(
+        "set_name", "archetype", "participants", (F.col("participants") / F.col("_all")).alias("field_share"),
+        (F.col("_weighted") / F.col("_covered")).alias("expected_win_rate"),
+        (F.coalesce("_covered", F.lit(0)) / F.col("_all")).alias("field_covered"))
+
+
+def top_cut_conversion(m: Models, cut: int = 8) -> DataFrame:
+    """Per (set_name, archetype): entrants, event wins and top-``cut`` finishes, against what chance would give.
+
+    Entrants are the newest standings rows, ``Unknown`` without a labelled
+    deck. By chance an entrant of an event of n finishes in the cut with
+    probability min(1, cut / n). A place that isn't written in digits is no
+    finish. Entrants are counted per event and archetype before they meet the
+    event's size, so a huge event is never joined row by row.
+    """
+    place = F.when(F.col("place").rlike("^[0-9]+$"), F.col("place").try_cast("long"))
+    entrants = latest_per_key(m.raw.participants, ["tournament_link", "name"]).select(
+        surrogate_key("name", "tournament_link").alias("participant_id"), surrogate_key("tournament_link").alias("tournament_id"),
+        place.alias("place"))
+    labels = m.dim_deck_archetypes.select("participant_id", "archetype")
+    per_event = entrants.join(labels, "participant_id", "left").groupBy(
+        "tournament_id", F.coalesce("archetype", F.lit(UNKNOWN)).alias("archetype")
+    ).agg(F.count("*").alias("n"), F.count_if(F.col("place") == 1).alias("won"), F.count_if(F.col("place").between(1, cut)).alias("in_cut"))
+    sizes = per_event.groupBy("tournament_id").agg(F.sum("n").alias("size"))
+    periods = m.tournament_periods.select("tournament_id", "set_name")
+    return per_event.join(sizes, "tournament_id").join(periods, "tournament_id", "left").groupBy("set_name", "archetype").agg(
+        F.sum("n").alias("entrants"), F.sum("won").alias("event_wins"), F.sum("in_cut").alias(f"top_{cut}"),
+        F.sum(F.col("n") * F.least(F.lit(1.0), cut / F.col("size"))).alias("expected"),
+    ).select("set_name", "archetype", "entrants", "event_wins", f"top_{cut}", pct(f"top_{cut}", "entrants").alias("conversion_rate"),
+             F.col("expected").alias(f"expected_top_{cut}"))

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metaforge.plans import ingest as ingest_job
-from metaforge.plans import loads, marts, metrics, quality, rebuild, suggestions
+from metaforge.operators.centroids import most_similar_label
+from metaforge.plans import games, loads, marts, metrics, quality, rebuild, refresh, replay, suggestions
 from metaforge.plans.models import MaterializedModels, Models
 from metaforge.sources import pages as P
+from metaforge.sources.seeds import RELEASE_HEADERS, write_seed
 from metaforge.sources.tables import RawTables, fresh_dir, read_raw
 from metaforge.streaming import archetype_stats as stream_stats
 from metaforge.streaming import match_upsert
@@ -115,6 +117,11 @@ def deck_card_rows(spark: SparkSession, base: str) -> DataFrame:
     return _merged_decks(spark, base)[1]
 
 
+def replay_staged_loads(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild the raw tables from batches staged as JSON lines; returns what each load changed."""
+    return replay.replay_loads(spark, base, fresh_dir(spark, "replay"))
+
+
 def stamp_extracted_batch(spark: SparkSession, base: str) -> DataFrame:
     out = fresh_dir(spark, "staged-matches")
     loads.stamp_batch(extract_match_history(spark, base)).write.parquet(out)
@@ -132,6 +139,14 @@ def transform_rebuild(spark: SparkSession, base: str) -> DataFrame:
     return rebuild.rebuild(spark, RawTables.load(spark, base), out)
 
 
+def refresh_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    """From the crawl and stored loads to the headline metrics of a new build, with seeds exported as CSV files."""
+    out = fresh_dir(spark, "warehouse")
+    write_seed(read_raw(spark, base, "archetype_rules"), f"{out}/seeds/rules", order="rule_order")
+    write_seed(read_raw(spark, base, "release_sets"), f"{out}/seeds/releases", RELEASE_HEADERS)
+    return refresh.refresh(spark, _pages(spark, base), base, f"{out}/seeds/rules", f"{out}/seeds/releases", out)
+
+
 # ---------------------------------------------------------------- models
 
 def dim_tournaments(spark: SparkSession, base: str) -> DataFrame:
@@ -216,6 +231,33 @@ def approx_monthly_players(spark: SparkSession, base: str) -> DataFrame:
     return marts.approx_monthly_players(_models(spark, base))
 
 
+def deck_choice_by_period(spark: SparkSession, base: str) -> DataFrame:
+    return marts.deck_choice_by_period(_shared(spark, base))
+
+
+def top_cut_conversion(spark: SparkSession, base: str) -> DataFrame:
+    return marts.top_cut_conversion(_models(spark, base))
+
+
+def suggest_missing_labels(spark: SparkSession, base: str) -> DataFrame:
+    """An archetype for each deck that no rule matches: the one whose decks it most resembles."""
+    m = _shared(spark, base)
+    return most_similar_label(m.fct_deck_composition, m.dim_deck_archetypes, _written(spark, "missing-labels"))
+
+
+# ---------------------------------------------------------------- games and ratings
+
+def reconcile_games(spark: SparkSession, base: str) -> DataFrame:
+    """The table of games played, stored and read back."""
+    return _written(spark, "games")("games", games.reconcile_games(read_raw(spark, base, "participant_matches")))
+
+
+def player_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Every player's strength after all dated games."""
+    m = _models(spark, base)
+    return games.rate_players(games.monthly_games(m, games.reconcile_games(m.raw.matches)), _written(spark, "ratings"))
+
+
 def _top_archetype_pattern(m: Models):
     return F.concat(F.lit("%"), marts.escape_like(F.lower(marts.most_played_archetype(m))), F.lit("%"))
 
@@ -249,6 +291,11 @@ def matchup_suggestions(spark: SparkSession, base: str) -> DataFrame:
     return suggestions.matchup_suggestions(_shared(spark, base))
 
 
+def backtest_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """How each suggested card did in the same matchup one release later."""
+    return suggestions.backtest_suggestions(_shared(spark, base), _written(spark, "backtest"))
+
+
 def archetype_card_max_inclusion(spark: SparkSession, base: str) -> DataFrame:
     return suggestions.archetype_card_max_inclusion(_models(spark, base))
 

@@ -11,7 +11,7 @@ them.
 
 from __future__ import annotations
 
-import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 from typing import Callable
@@ -132,13 +132,13 @@ def rebuild(spark: SparkSession, raw: RawTables, out_dir: str, workers: int = 8,
             buckets: int | None = None) -> DataFrame:
     """Rebuild every model under ``out_dir``; returns (model, rows) read back from the build.
 
-    The participant-keyed base models are also registered as bucketed catalog
-    tables named ``metaforge_<build folder>_<model>``; ``buckets`` defaults to
-    the session's shuffle partition count.
+    While the build runs, the participant-keyed base models are also catalog
+    tables, bucketed so that the marts join them without a shuffle; ``buckets``
+    defaults to the session's shuffle partition count.
     """
     out = out_dir.rstrip("/")
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    prefix = "metaforge_" + re.sub(r"[^0-9A-Za-z]", "_", out.rsplit("/", 1)[-1])
+    prefix = f"metaforge_build_{uuid.uuid4().hex}"
     tables = {name: f"{prefix}_{name}" for name in BUCKETED_MODELS}
     built = Models(raw)
     write_table(built.latest_decks, f"{out}/latest_decks")  # four base models start from the newest decks
@@ -146,12 +146,15 @@ def rebuild(spark: SparkSession, raw: RawTables, out_dir: str, workers: int = 8,
     write_layer({name: (lambda n=name: getattr(built, n)) for name in BASE_MODELS}, out, workers, tables, buckets)
     stored = StoredModels(spark, raw, out, tables)
     # Staging models stay views over the written base layer.
-    for view, frame in (("stg_tournaments", stored.dim_tournaments), ("stg_participants", stored.dim_participants),
-                        ("stg_matches", stored.fct_matches), ("stg_deck_cards", stored.stg_deck_cards)):
+    files = StoredModels(spark, raw, out)
+    for view, frame in (("stg_tournaments", files.dim_tournaments), ("stg_participants", files.dim_participants),
+                        ("stg_matches", files.fct_matches), ("stg_deck_cards", files.stg_deck_cards)):
         register_view(frame, view)
     write_layer({name: (lambda b=builder: b(stored)) for name, builder in MART_BUILDERS.items()}, out, workers)
-    tables = quality.ModelTables(stored, {name: spark.read.parquet(f"{out}/{name}") for name in MART_BUILDERS})
-    write_table(quality.quality_report(tables), f"{out}/quality_report")
+    checked = quality.ModelTables(stored, {name: spark.read.parquet(f"{out}/{name}") for name in MART_BUILDERS})
+    write_table(quality.quality_report(checked), f"{out}/quality_report")
+    for table in tables.values():
+        spark.sql(f"DROP TABLE {table}")  # the files stay
     summary = None
     for name in BASE_MODELS + list(MART_BUILDERS) + ["quality_report"]:
         counted = spark.read.parquet(f"{out}/{name}").agg(F.count("*").alias("rows")).select(

@@ -410,3 +410,86 @@ PLAYER_EVENT_HISTORY_SQL = with_models(f"""
     LEFT JOIN (SELECT participant_id, count(*)::BIGINT AS total_matches,
                       count(*) FILTER (WHERE result = 'WIN')::BIGINT AS wins
                FROM fct_matches GROUP BY 1) mc ON mc.participant_id = s.pid""")
+
+
+# ---------------------------------------------------------------- loads, games, field and labels
+
+def _load_changes(table: str, keys: str, content: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, _load_id AS load_id, sum(n)::BIGINT AS delivered_rows,
+           count(*) FILTER (WHERE seen IS NULL)::BIGINT AS new_keys,
+           count(*) FILTER (WHERE seen IS NOT NULL AND before IS DISTINCT FROM content)::BIGINT AS changed_keys,
+           count(*) FILTER (WHERE seen IS NOT NULL AND before IS NOT DISTINCT FROM content)::BIGINT AS unchanged_keys
+    FROM (SELECT *, lag(1) OVER w AS seen, lag(content) OVER w AS before
+          FROM (SELECT {keys}, _load_id, {content} AS content, count(*) OVER (PARTITION BY _load_id, {keys}) AS n
+                FROM (SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY _load_id, _row_id) = 1)
+                QUALIFY row_number() OVER (PARTITION BY _load_id, {keys} ORDER BY _row_id DESC) = 1)
+          WINDOW w AS (PARTITION BY {keys} ORDER BY _load_id))
+    GROUP BY _load_id"""
+
+
+REPLAY_STAGED_LOADS_SQL = f"""
+SELECT *, (sum(new_keys) OVER (PARTITION BY table_name ORDER BY load_id))::BIGINT AS stored_rows FROM (
+    {_load_changes("tournaments", "tournament_page",
+                   "[data_date, data_time, data_name, data_organizer, data_format, data_players, data_winner, date]::VARCHAR")}
+    UNION ALL {_load_changes("tournament_participants", "tournament_link, name",
+                             "[place, record, deck, points, decklist_link, matches]::VARCHAR")}
+    UNION ALL {_load_changes("participant_deck", "tournament, player", "coalesce(decklist_link, '-') || to_json(decklist)::VARCHAR")}
+    UNION ALL {_load_changes("participant_matches", 'tournament, "round", p1', "[p2, result]::VARCHAR")})"""
+
+RECONCILE_GAMES_SQL = f"""
+WITH reports AS (SELECT *, CASE WHEN result IN ('WIN', 'LOSS', 'TIE') THEN result END AS stated
+                 FROM ({MERGE_MATCH_LOADS_SQL}) WHERE p2 <> 'BYE' AND p1 <> p2),
+games AS (
+    SELECT tournament, "round", least(p1, p2) AS player_1, greatest(p1, p2) AS player_2, count(*)::INTEGER AS reports,
+           max(stated) FILTER (WHERE p1 < p2) AS a,
+           max(CASE stated WHEN 'WIN' THEN 'LOSS' WHEN 'LOSS' THEN 'WIN' ELSE stated END) FILTER (WHERE p1 > p2) AS b
+    FROM reports GROUP BY ALL)
+SELECT tournament, "round", player_1, player_2, CASE WHEN a <> b THEN NULL ELSE coalesce(a, b) END AS result, reports,
+       CASE WHEN a = b THEN 'agreed' WHEN a <> b THEN 'conflict' WHEN a IS NULL AND b IS NULL THEN 'unknown' ELSE 'single' END AS status
+FROM games"""
+
+DECK_CHOICE_BY_PERIOD_SQL = with_models("""
+    WITH labelled AS (SELECT set_name, archetype FROM participant_facts WHERE archetype IS NOT NULL),
+    field AS (SELECT set_name, archetype, count(*)::BIGINT AS participants,
+                     sum(count(*)) OVER (PARTITION BY set_name) AS total
+              FROM labelled GROUP BY set_name, archetype),
+    rates AS (SELECT f.set_name, f.archetype, o.archetype AS opponent, count(*) FILTER (WHERE m.result = 'WIN') / count(*) AS rate
+              FROM fct_matches m JOIN participant_facts f USING (participant_id)
+              JOIN dim_deck_archetypes o ON o.participant_id = m.opponent_id
+              WHERE f.archetype IS NOT NULL GROUP BY 1, 2, 3),
+    expected AS (SELECT r.set_name, r.archetype, sum(o.participants) AS covered, sum(r.rate * o.participants) AS weighted
+                 FROM rates r JOIN field o ON r.set_name IS NOT DISTINCT FROM o.set_name AND r.opponent = o.archetype GROUP BY 1, 2)
+    SELECT f.set_name, f.archetype, participants, (participants / total)::DOUBLE AS field_share,
+           (weighted / covered)::DOUBLE AS expected_win_rate, (coalesce(covered, 0) / total)::DOUBLE AS field_covered
+    FROM field f LEFT JOIN expected e ON f.set_name IS NOT DISTINCT FROM e.set_name AND f.archetype = e.archetype""")
+
+TOP_CUT_CONVERSION_SQL = with_models(f"""
+    WITH entrants AS (
+        SELECT md5(tournament_link) AS tournament_id, md5(concat_ws('-', name, tournament_link)) AS participant_id,
+               count(*) OVER (PARTITION BY tournament_link) AS n,
+               CASE WHEN regexp_full_match(place, '[0-9]+') THEN try_cast(place AS BIGINT) END AS place
+        FROM ({MERGE_STANDINGS_LOADS_SQL})),
+    counted AS (
+        SELECT p.set_name, coalesce(a.archetype, 'Unknown') AS archetype, count(*)::BIGINT AS entrants,
+               count(*) FILTER (WHERE place = 1)::BIGINT AS event_wins, count(*) FILTER (WHERE place BETWEEN 1 AND 8)::BIGINT AS top_8,
+               sum(least(1.0::DOUBLE, 8::DOUBLE / n)) AS expected_top_8
+        FROM entrants LEFT JOIN dim_deck_archetypes a USING (participant_id) LEFT JOIN tournament_periods p USING (tournament_id)
+        GROUP BY 1, 2)
+    SELECT set_name, archetype, entrants, event_wins, top_8, {pct_sql("top_8", "entrants")} AS conversion_rate, expected_top_8 FROM counted""")
+
+SUGGEST_MISSING_LABELS_SQL = with_models("""
+    WITH sizes AS (SELECT archetype, count(*) AS decks FROM dim_deck_archetypes GROUP BY 1),
+    shares AS (SELECT a.archetype, n.name, count(*) / any_value(s.decks) AS share
+               FROM deck_names n JOIN dim_deck_archetypes a USING (participant_id) JOIN sizes s ON s.archetype = a.archetype
+               WHERE n.name IS NOT NULL GROUP BY 1, 2),
+    norms AS (SELECT archetype, sum(share * share) AS norm FROM shares GROUP BY 1),
+    open AS (SELECT participant_id, name, count(name) OVER (PARTITION BY participant_id) AS n
+             FROM deck_names ANTI JOIN dim_deck_archetypes USING (participant_id)),
+    scored AS (SELECT participant_id, archetype, sum(share) / sqrt(any_value(n) * any_value(norm)) AS similarity
+               FROM open JOIN shares USING (name) JOIN norms USING (archetype) GROUP BY 1, 2),
+    best AS (SELECT participant_id, max(similarity) AS similarity FROM scored GROUP BY 1)
+    SELECT o.participant_id, min(s.archetype) AS suggested_archetype, coalesce(any_value(b.similarity), 0)::DOUBLE AS similarity
+    FROM (SELECT DISTINCT participant_id FROM open) o LEFT JOIN best b USING (participant_id)
+    LEFT JOIN scored s ON s.participant_id = o.participant_id AND s.similarity >= b.similarity - 1e-9
+    GROUP BY o.participant_id""")

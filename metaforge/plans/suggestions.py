@@ -19,10 +19,13 @@ sums are combined map-side before the shuffle on (matchup, card).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metaforge.functions.numeric import hundredths_to_double, pct_hundredths, round_ratio_half_up
+from metaforge.functions.numeric import hundredths_to_double, pct, pct_hundredths, round_ratio_half_up
+from metaforge.operators.asof import next_period
 from metaforge.operators.topk import top_k_per_group
 from metaforge.plans.marts import archetype_card_staples, cards_used
 from metaforge.plans.models import Models
@@ -178,3 +181,27 @@ def matchup_suggestions(
     clear = scored.filter(F.col("_score_h") > int(round(min_lift * 100)))
     best = top_k_per_group(clear, MATCHUP, [F.col("_score_h").desc(), F.col("suggested_card").asc()], k)
     return _finish(best)
+
+
+def backtest_suggestions(m: Models, keep: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
+    """Each suggestion with the win rates of decks with and without the card in the same matchup one release later.
+
+    ``held_up`` tells whether decks with the card won more there; it is NULL if
+    either side has no matches. ``keep(name, frame)`` writes the suggestions
+    and the later matches once, as several branches read them.
+    """
+    chosen = keep("suggestions", matchup_suggestions(m)).select(*MATCHUP, "suggested_card", "relevance_score")
+    chosen = chosen.join(next_period(m.raw.releases), "set_name", "left")
+    later = chosen.select(F.col("next_set_name").alias("set_name"), "archetype", "opponent_archetype", "suggested_card").distinct()
+    decks = m.fct_deck_composition.select("participant_id", F.col("card_name").alias("suggested_card")).distinct()
+    counts = keep("later-matches", matchup_counts(m).join(later, MATCHUP, "left_semi").join(decks, "participant_id", "left_semi"))
+    totals = counts.groupBy(*MATCHUP).agg(F.sum("n").alias("_n"), F.sum("w").alias("_w"))
+    held = counts.join(later, MATCHUP).join(decks, ["participant_id", "suggested_card"], "left_semi").groupBy(
+        *MATCHUP, "suggested_card").agg(F.sum("n").alias("_n_with"), F.sum("w").alias("_w_with"))
+    found = totals.join(later, MATCHUP).join(held, [*MATCHUP, "suggested_card"], "left").withColumnRenamed("set_name", "next_set_name")
+    none = F.lit(0).cast("long")
+    n, w, n_with, w_with = (F.coalesce(c, none) for c in ("_n", "_w", "_n_with", "_w_with"))
+    rated = chosen.join(found, ["next_set_name", "archetype", "opponent_archetype", "suggested_card"], "left").select(
+        *MATCHUP, "suggested_card", "relevance_score", "next_set_name", n_with.alias("with_card"), (n - n_with).alias("without_card"),
+        pct(w_with, n_with).alias("win_rate_with_card"), pct(w - w_with, n - n_with).alias("win_rate_without_card"))
+    return rated.withColumn("held_up", F.col("win_rate_with_card") > F.col("win_rate_without_card"))

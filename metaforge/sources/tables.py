@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,9 +127,33 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
-def write_jsonl(df: DataFrame, path: str) -> None:
+def write_jsonl(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Stage a batch as JSON lines; NULL fields are kept as explicit nulls."""
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    writer = df.write.mode("overwrite").option("ignoreNullFields", False)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.json(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(file)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder ``path`` has finished."""
+    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, written from ``build()`` unless an earlier run finished it.
+
+    A job that writes all its steps this way can be started again after a
+    stop, and goes on with the first step that is missing or incomplete.
+    """
+    if not is_complete(spark, path):
+        write_table(build(), path)
+    return spark.read.parquet(path)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

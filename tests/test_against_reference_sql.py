@@ -95,6 +95,11 @@ JOB_CASES = {
     "check_single_card_identity": R.CHECK_SINGLE_CARD_IDENTITY_SQL,
     "archetype_meta_trend": R.ARCHETYPE_META_TREND_SQL,
     "player_event_history": R.PLAYER_EVENT_HISTORY_SQL,
+    "replay_staged_loads": R.REPLAY_STAGED_LOADS_SQL,
+    "reconcile_games": R.RECONCILE_GAMES_SQL,
+    "deck_choice_by_period": R.DECK_CHOICE_BY_PERIOD_SQL,
+    "top_cut_conversion": R.TOP_CUT_CONVERSION_SQL,
+    "suggest_missing_labels": R.SUGGEST_MISSING_LABELS_SQL,
     "stream_match_upsert": R.MERGE_MATCH_LOADS_SQL,
     "stream_archetype_stats": R.ARCHETYPE_STATS_SQL,
 }

@@ -10,7 +10,7 @@ from metaforge.operators.merge import upsert
 from metaforge.plans import ingest, loads, metrics, queries, rebuild, suggestions
 from metaforge.plans.models import Models
 from metaforge.sources.html_tree import cell_text, parse, select_child_chain
-from metaforge.sources.tables import RAW_KEYS, RawTables
+from metaforge.sources.tables import RAW_KEYS, RAW_SCHEMAS, RawTables, read_jsonl
 from tests.builders import deck, match, raw, release, rule, tournament
 from tests.compare import rows_of_spark
 
@@ -34,7 +34,7 @@ def test_ingest_writes_merged_tables(spark, root):
         if os.path.exists(f"{out}/raw/{table}"):
             merged = spark.read.parquet(f"{out}/raw/{table}")
             assert merged.count() == merged.select(*keys).distinct().count(), table
-            ids += [r[0] for r in spark.read.parquet(f"{out}/staged/{table}").select("_row_id").collect()]
+            ids += [r[0] for r in read_jsonl(spark, f"{out}/staged/{table}", RAW_SCHEMAS[table]).select("_row_id").collect()]
     assert ids and len(ids) == len(set(ids))
     decks = spark.read.parquet(f"{out}/raw/participant_deck")
     cards = spark.read.parquet(f"{out}/raw/participant_deck_cards")
