@@ -7,9 +7,12 @@ reads each normalised text once. Matches are mapped back to the original text.
 from __future__ import annotations
 
 import re
+from functools import partial
+from uuid import uuid4
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,21 +33,19 @@ def normal_words(text: str) -> list[bytes]:
     return text.encode().translate(NORMAL).split()
 
 
-def window_patterns(items: list[tuple[object, str]]) -> dict[str, list]:
+def window_patterns(items: list[tuple[object, str]]) -> dict[str, set]:
     """Each window of the items as it stands in a normalised text, with the ids of its items."""
-    patterns: dict[str, list] = {}
+    patterns: dict[str, set] = {}
     for item, text in items:
         words = normal_words(text or "")
         for at in range(max(1, len(words) - WINDOW + 1) if words else 0):
             key = (b" " + b" ".join(words[at:at + WINDOW]) + b" ").decode("latin-1")
-            ids = patterns.setdefault(key, [])
-            if item not in ids:
-                ids.append(item)
+            patterns.setdefault(key, set()).add(item)
     return patterns
 
 
 class Scanner:
-    def __init__(self, patterns: dict[str, list]):
+    def __init__(self, patterns: dict[str, set]):
         self.automaton = ahocorasick.Automaton()
         for window, items in patterns.items():
             self.automaton.add_word(window, (window.count(" ") - 1, items))
@@ -71,11 +72,22 @@ class Scanner:
         return len(words), ranges, found
 
 
+_LOADED: dict[str, Scanner] = {}
+
+
+def _load(key: str, items: Broadcast) -> Scanner:
+    """The automaton of this Python worker. Tasks import this function by name, so all of a worker share it."""
+    if key not in _LOADED:
+        _LOADED.clear()
+        _LOADED[key] = Scanner(window_patterns(items.value))
+    return _LOADED[key]
+
+
 def _scan(docs: DataFrame, items: list, text: str, keep: list[str] | None) -> DataFrame:
-    patterns = docs.sparkSession.sparkContext.broadcast(items)
+    shared = partial(_load, uuid4().hex, docs.sparkSession.sparkContext.broadcast(items))
 
     def start():
-        scanner = Scanner(window_patterns(patterns.value))
+        scanner = shared()
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             counts, hits, spans, ids = [], [], [], []

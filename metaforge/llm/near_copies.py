@@ -222,9 +222,17 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", similar
 def keep_one_of_each_group(docs: DataFrame, id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the least id.
 
-    All texts without words stay. Rows that repeat both id and text count as
-    one document; columns and their order stay as they are.
+    All texts without words stay. Of rows that repeat both id and text one
+    stays; columns and their order stay as they are.
     """
-    dropped = near_copies(docs, id, text, **options).filter("NOT is_first").select("doc", "content").distinct()
-    same = docs[id].eqNullSafe(dropped["doc"]) & (F.xxhash64(docs[text]) == dropped["content"])
-    return docs.join(dropped.hint("shuffle_hash"), same, "left_anti")
+    found = near_copies(docs, id, text, **options).groupBy("doc", "content").agg(
+        F.count("*").alias("rows"), F.bool_or("is_first").alias("stays")).filter("rows > 1 OR NOT stays")
+    path = fresh_dir(docs.sparkSession, "copies")
+    found.write.parquet(path)
+    found = docs.sparkSession.read.parquet(path)
+
+    def rows_of(some: DataFrame, how: str) -> DataFrame:
+        same = docs[id].eqNullSafe(some["doc"]) & (F.xxhash64(docs[text]) == some["content"])
+        return docs.join(some.hint("shuffle_hash") if how == "left_anti" else some, same, how)
+
+    return rows_of(found, "left_anti").unionByName(rows_of(found.filter("stays"), "left_semi").dropDuplicates([id, text]))

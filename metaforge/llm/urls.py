@@ -1,7 +1,7 @@
 """Judge URLs by host and path rules, and by a list of blocked addresses.
 
 The list may be far larger than memory. A blocked Bloom filter of its
-canonical addresses, whose size is fixed by a parameter, tells most pages that
+canonical addresses, which grows with the list up to a limit, tells most pages that
 they are not on it; only possible hits are shuffled to an exact join with the
 list, which removes the filter's false positives.
 """
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Each block of the filter is one 64-bit word, in which an address sets this many bits.
 BITS = 4
+#: Addresses for each word of a filter that isn't full.
+ADDRESSES = 6
 
 
 def url_host(url: Column) -> Column:
@@ -65,32 +67,34 @@ def bloom_filter(addresses: DataFrame, words: int) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], blocked: DataFrame, url: str = "url",
-               filter_words: int = 1 << 18) -> DataFrame:
+               filter_words: int = 1 << 22) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of each row's url.
 
     A rule decides where one fits. All other pages are blocked if their
     canonical address is in ``blocked`` (a column ``address`` as
     ``canonical_address`` makes it; nulls and repeats don't matter) and
-    allowed if not. The filter takes at most 16 bytes for each of
-    ``filter_words``; a longer list only lets more pages through to the exact
-    join. A null url, or one without ``://``, has empty host and path and is
-    allowed. Every row comes out once, repeated ones too; existing columns
-    with the four names are replaced.
+    allowed if not. The filter grows with the list up to ``filter_words`` words
+    of 16 bytes each (64 MB, enough for 25 million addresses); beyond that it
+    only lets more pages through to the exact join. A null url, or one without
+    ``://``, has empty host and path and is allowed. Every row comes out once,
+    repeated ones too; existing columns with the four names are replaced.
     """
     names = ("host", "path", "rule", "verdict")
-    kept = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in names]
+    row = F.struct(*(F.col(f"`{c}`") for c in pages.columns if c.lower() not in names), F.col(url).alias("the url"))
     listed = blocked.select("address").dropna().distinct()
-    pages = pages.select(*kept, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
+    words = min(max(listed.count() // ADDRESSES, 1024), filter_words)
+    judged = pages.select(row.alias("row"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     rule, verdict = first_rule(F.col("host"), F.col("path"), rules)
-    pages = pages.withColumns({"rule": rule, "verdict": verdict})
+    judged = judged.withColumns({"rule": rule, "verdict": verdict})
     asked = F.when(F.col("rule").isNull() & (F.col("host") != ""), canonical_address(F.col("host"), F.col("path")))
-    words = F.broadcast(bloom_filter(listed, filter_words))
-    marked = pages.withColumn("asked", asked).join(words, _word(F.col("asked"), filter_words) == F.col("word"), "left")
+    marked = judged.withColumn("asked", asked).join(
+        F.broadcast(bloom_filter(listed, words)), _word(F.col("asked"), words) == F.col("word"), "left")
     bits = _bits(F.col("asked"))
     possible = F.coalesce(bits.bitwiseAND(F.col("bits")) == bits, F.lit(False))
-    # Pages that the filter clears keep a null key: an outer join passes them on without a match.
+    # Only pages that the filter lets through meet the list.
     marked = marked.withColumn("asked", F.when(possible, F.col("asked"))).drop("word", "bits")
     cleared = marked.filter(F.col("asked").isNull()).withColumn("address", F.lit(None).cast("string"))
     checked = marked.filter(F.col("asked").isNotNull()).join(listed, F.col("asked") == F.col("address"), "left")
     by_list = F.when(F.col("address").isNotNull(), "block").otherwise("allow")
-    return cleared.unionByName(checked).withColumn("verdict", F.coalesce("verdict", by_list)).drop("asked", "address")
+    found = cleared.unionByName(checked).withColumn("verdict", F.coalesce("verdict", by_list))
+    return found.select("row.*", *names).drop("the url")

@@ -115,3 +115,10 @@ def test_groups_are_compared_where_less_moves(spark, monkeypatch):
 def test_bands_reach_the_recall():
     bands, rows = band_plan(0.8, 0.9999)
     assert bands * rows <= 256 and 1 - (1 - 0.8**rows) ** bands >= 0.9999
+
+
+def test_one_of_repeated_rows_stays(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, text, 5), (1, text, 5), (2, text + " more", 6), (3, "other words", 7), (3, "other words", 7), (None, None, 8), (None, None, 8), (4, "", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, rows int")
+    assert sorted(map(tuple, keep_one_of_each_group(docs).collect()), key=str) == sorted({rows[0], rows[3], rows[5], rows[7]}, key=str)

@@ -77,3 +77,10 @@ def test_passages_of_items_without_an_id_are_leaks_too(spark, tmp_path):
     docs = spark.createDataFrame([(1, f"So {items[0][1]}."), (2, "A short item."), (3, "own words"), (4, None)], "doc_id long, text string")
     left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert sorted(r["doc_id"] for r in left.collect()) == [3, 4]
+
+
+def test_urls_beside_columns_of_any_name(spark):
+    rows = [("https://a.org/x", 1, 2, 3, 4)]
+    pages = spark.createDataFrame(rows, "url string, word int, bits int, address int, asked int")
+    blocked = spark.createDataFrame([("a.org/x",)], "address string")
+    assert list(map(tuple, urls.judge_urls(pages, [], blocked).collect())) == [(*rows[0], "a.org", "/x", None, "block")]

@@ -1,7 +1,11 @@
 """Secrets and benchmark leaks against plain Python over the same texts."""
 
+import math
 import random
 import re
+import time
+
+from pyspark.sql import functions as F
 
 from metaforge.llm import leaks, secrets
 
@@ -45,6 +49,48 @@ def test_random_strings_of_letters_alone(spark):
     assert found == {k: [("entropy", 0, len(k))] for k in keys} | {n: [] for n in names}
 
 
+def test_window_entropy_equals_a_plain_loop(spark):
+    chance = random.Random(4)
+    values = ["".join(chance.choice(letters) for _ in range(chance.randint(20, 90)))
+              for letters in ("ab", "0123456789abcdef", secrets.ALPHABET) for _ in range(60)]
+
+    def entropy(part):
+        return -sum(part.count(c) / len(part) * math.log2(part.count(c) / len(part)) for c in set(part))
+
+    found = spark.createDataFrame([(v,) for v in values], "v string").select("v", secrets.window_entropy(F.col("v")).alias("e")).collect()
+    for row in found:
+        expected = max(entropy(row["v"][i:i + secrets.WINDOW]) for i in range(len(row["v"]) - secrets.WINDOW + 1))
+        assert abs(row["e"] - expected) < 1e-9, row["v"]
+
+
+def test_many_matches_in_one_text(spark):
+    # Made-up assignments and random keys by turns.
+    part = "token=abcdef x9Kq2LmZ7vTbR4wYc8NdPf3 "
+    docs = spark.createDataFrame([(part * 50_000,)], "text string")
+    begin = time.monotonic()
+    found = secrets.find_secrets(docs).first()["secrets"]
+    assert len(found) == 100_000 and found[-1]["start"] == 49_999 * len(part) + 13
+    assert time.monotonic() - begin < 120
+
+
+def test_planted_keys_in_given_documents(spark, root):
+    # Keys without a known form, made up for the test and put between the words of real documents.
+    docs = spark.read.parquet(f"{root}/sf0.001/documents.parquet").filter("text IS NOT NULL").select("doc_id", "text", F.lit(1).alias("known"))
+    chance = random.Random(7)
+    rows, planted = [], {}
+    for doc, text, known in docs.collect():
+        words = text.split(" ")
+        key = "".join(chance.choice(secrets.ALPHABET[:62]) for _ in range(32))
+        at = chance.randrange(len(words) + 1)
+        planted[doc] = key
+        rows.append((doc, " ".join(words[:at] + [key] + words[at:]), known))
+    found = secrets.find_secrets(spark.createDataFrame(rows, docs.schema)).collect()
+    hits = sum(planted[r["doc_id"]] in {r["text"][s["start"]:s["end"]] for s in r["secrets"] if s["kind"] == "entropy"} for r in found)
+    assert hits >= 0.98 * len(rows)
+    extra = sum(s["kind"] == "entropy" for r in found for s in r["secrets"]) - hits
+    assert extra == 0 and found[0]["known"] == 1
+
+
 def expected_leaks(text, items):
     def words(t):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -79,3 +125,12 @@ def test_leaks(spark):
                 assert leaks.normal_words(row["text"][start:end])
     assert leaks.find_leaks(docs, benchmark.limit(0)).filter("size(leaked_items) > 0").count() == 0
     assert leaks.find_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_many_items_with_a_common_beginning():
+    begin = time.monotonic()
+    common = " ".join(f"w{i}" for i in range(12))
+    patterns = leaks.window_patterns([(i, f"{common} own{i}") for i in range(50_000)])
+    assert len(patterns) == 50_003 and time.monotonic() - begin < 20
+    n, ranges, found = leaks.Scanner(patterns).scan(f"x {common} own7 y")
+    assert (n, ranges, len(found)) == (15, [(1, 14)], 50_000)
