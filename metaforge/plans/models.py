@@ -14,7 +14,6 @@ the participant, and per-tournament counts are aggregated map-side first.
 
 from __future__ import annotations
 
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame

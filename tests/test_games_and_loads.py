@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from metaforge.operators import centroids
 from metaforge.operators.asof import next_period
-from metaforge.plans import games, ingest, metrics, queries, refresh, replay, suggestions
+from metaforge.plans import games, ingest, metrics, queries, replay, suggestions
 from metaforge.plans.models import Models
 from metaforge.sources.seeds import RELEASE_HEADERS, read_release_seed, read_rule_seed, write_seed
 from metaforge.sources.tables import RAW_KEYS, is_complete
@@ -165,7 +165,7 @@ def test_seeds_survive_csv(spark):
     assert rows_of_spark(read_release_seed(spark, f"{folder}/releases")) == rows_of_spark(tables.releases)
 
 
-def test_warehouse_run(spark, root, monkeypatch):
+def test_warehouse_run(spark, root):
     base = f"{root}/sf0.001"
     found = {(r["model"], r["measure"]): r["value"] for r in queries.refresh_warehouse(spark, base).collect()}
     assert {k for k in found} == {(n, m) for n, model in metrics.METRIC_MODELS.items() for m in model.measures}
