@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from metaforge.plans import ingest as ingest_job
 from metaforge.operators.centroids import most_similar_label
-from metaforge.plans import games, loads, marts, metrics, quality, rebuild, refresh, replay, suggestions
+from metaforge.plans import decks, gaps, games, history, loads, marts, metrics, quality, rebuild, refresh, replay, suggestions
 from metaforge.plans.models import MaterializedModels, Models
 from metaforge.sources import pages as P
 from metaforge.sources.seeds import RELEASE_HEADERS, write_seed
@@ -122,6 +122,20 @@ def replay_staged_loads(spark: SparkSession, base: str) -> DataFrame:
     return replay.replay_loads(spark, base, fresh_dir(spark, "replay"))
 
 
+def match_result_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each match result: the history of all earlier loads, then the newest load applied to it."""
+    log, folder = read_raw(spark, base, "participant_matches"), fresh_dir(spark, "match-history")
+    newest = log.agg(F.max("_load_id")).first()[0]
+    history.apply_loads(log.filter(F.col("_load_id") < newest), folder)
+    history.apply_loads(log.filter(F.col("_load_id") == newest), folder)
+    return history.result_history(spark, folder)
+
+
+def pages_to_refetch(spark: SparkSession, base: str) -> DataFrame:
+    """The pages whose data never arrived or contradicts the standings."""
+    return gaps.pages_to_refetch(RawTables.load(spark, base))
+
+
 def stamp_extracted_batch(spark: SparkSession, base: str) -> DataFrame:
     out = fresh_dir(spark, "staged-matches")
     loads.stamp_batch(extract_match_history(spark, base)).write.parquet(out)
@@ -245,6 +259,16 @@ def suggest_missing_labels(spark: SparkSession, base: str) -> DataFrame:
     return most_similar_label(m.fct_deck_composition, m.dim_deck_archetypes, _written(spark, "missing-labels"))
 
 
+def typical_decklists(spark: SparkSession, base: str) -> DataFrame:
+    """Each archetype's most typical decklist per release period."""
+    return decks.typical_decklists(_shared(spark, base), _written(spark, "typical-decks"))
+
+
+def rotation_impact(spark: SparkSession, base: str) -> DataFrame:
+    """What each archetype loses when old sets leave the format."""
+    return decks.rotation_impact(_shared(spark, base), _written(spark, "rotation"))
+
+
 # ---------------------------------------------------------------- games and ratings
 
 def reconcile_games(spark: SparkSession, base: str) -> DataFrame:

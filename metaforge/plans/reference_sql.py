@@ -493,3 +493,57 @@ SUGGEST_MISSING_LABELS_SQL = with_models("""
     FROM (SELECT DISTINCT participant_id FROM open) o LEFT JOIN best b USING (participant_id)
     LEFT JOIN scored s ON s.participant_id = o.participant_id AND s.similarity >= b.similarity - 1e-9
     GROUP BY o.participant_id""")
+
+MATCH_RESULT_HISTORY_SQL = """
+WITH reports AS (SELECT * FROM participant_matches
+                 QUALIFY row_number() OVER (PARTITION BY tournament, "round", p1, _load_id ORDER BY _row_id DESC) = 1),
+starts AS (SELECT * FROM reports WINDOW w AS (PARTITION BY tournament, "round", p1 ORDER BY _load_id)
+           QUALIFY row_number() OVER w = 1 OR p2 IS DISTINCT FROM lag(p2) OVER w OR result IS DISTINCT FROM lag(result) OVER w)
+SELECT tournament, "round", p1, (row_number() OVER w)::INTEGER AS version, p2, result, _load_id AS valid_from,
+       lead(_load_id) OVER w AS valid_to
+FROM starts WINDOW w AS (PARTITION BY tournament, "round", p1 ORDER BY _load_id)"""
+
+PAGES_TO_REFETCH_SQL = f"""
+WITH standings AS (SELECT *, regexp_replace(record, '\\s', '', 'g') AS packed FROM ({MERGE_STANDINGS_LOADS_SQL})),
+records AS (SELECT *, CASE WHEN regexp_full_match(packed, '[0-9]+-[0-9]+-[0-9]+')
+                           THEN list_transform(string_split(packed, '-'), lambda n: n::HUGEINT) END AS numbers FROM standings),
+played AS (SELECT tournament, p1, [count(*) FILTER (WHERE result = 'WIN'), count(*) FILTER (WHERE result = 'LOSS'),
+                                   count(*) FILTER (WHERE result = 'TIE')]::HUGEINT[] AS numbers
+           FROM ({MERGE_MATCH_LOADS_SQL}) GROUP BY 1, 2),
+filled AS (SELECT tournament, player FROM ({MERGE_DECK_LOADS_SQL}) WHERE len(decklist) > 0)
+SELECT 'standings' AS gap, tournament_page AS page_url, tournament_page AS tournament, NULL::VARCHAR AS player
+FROM ({MERGE_TOURNAMENT_LOADS_SQL}) WHERE tournament_page IS NOT NULL AND tournament_page NOT IN (SELECT tournament_link FROM standings)
+UNION ALL SELECT 'deck', decklist_link, tournament_link, name FROM standings
+WHERE decklist_link IS NOT NULL AND (tournament_link, name) NOT IN (SELECT (tournament, player) FROM filled)
+UNION ALL SELECT CASE WHEN p.numbers IS NULL THEN 'history' ELSE 'results' END, matches, tournament_link, name
+FROM records r LEFT JOIN played p ON p.tournament = r.tournament_link AND p.p1 = r.name
+WHERE matches IS NOT NULL AND CASE WHEN p.numbers IS NULL THEN r.numbers IS DISTINCT FROM [0, 0, 0]::HUGEINT[] ELSE r.numbers <> p.numbers END"""
+
+_LABELLED_COPIES = """
+    copies AS (SELECT participant_id, name AS card_name, sum(quantity)::BIGINT AS copies FROM deck_lines
+               WHERE name IS NOT NULL AND quantity > 0 GROUP BY 1, 2),
+    decks AS (SELECT set_name, archetype, c.* FROM copies c JOIN participant_facts USING (participant_id) WHERE archetype IS NOT NULL)"""
+
+TYPICAL_DECKLISTS_SQL = with_models(f"""
+    WITH {_LABELLED_COPIES},
+    sizes AS (SELECT set_name, archetype, count(DISTINCT participant_id) AS decks FROM decks GROUP BY 1, 2),
+    pairs AS (SELECT a.set_name, a.archetype, a.participant_id, sum(least(a.copies, b.copies)) FILTER (WHERE a.participant_id <> b.participant_id) AS shared
+              FROM decks a JOIN decks b ON a.set_name IS NOT DISTINCT FROM b.set_name AND a.archetype = b.archetype AND a.card_name = b.card_name
+              GROUP BY 1, 2, 3),
+    best AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY set_name, archetype ORDER BY coalesce(shared, 0) DESC, participant_id) = 1)
+    SELECT d.set_name, d.archetype, d.card_name, d.copies, d.participant_id, s.decks::BIGINT AS decks,
+           CASE WHEN s.decks > 1 THEN coalesce(b.shared, 0)::DOUBLE / (s.decks - 1) END AS mean_shared_copies
+    FROM best b JOIN decks d USING (participant_id)
+    JOIN sizes s ON s.set_name IS NOT DISTINCT FROM b.set_name AND s.archetype = b.archetype""")
+
+ROTATION_IMPACT_SQL = with_models(f"""
+    WITH {_LABELLED_COPIES},
+    last_marks AS (SELECT l.name AS card_name, max(r.regulation) AS mark
+                   FROM deck_lines l JOIN release_sets r ON r.abbreviation = split_part(l.code, '-', 1) AND contains(l.code, '-')
+                   WHERE l.quantity > 0 GROUP BY 1),
+    lost AS (SELECT set_name, archetype, regulation, participant_id, sum(copies) AS copies,
+                    coalesce(sum(copies) FILTER (WHERE mark <= regulation), 0) AS lost
+             FROM decks LEFT JOIN last_marks USING (card_name) CROSS JOIN (SELECT DISTINCT regulation FROM release_sets) GROUP BY 1, 2, 3, 4)
+    SELECT set_name, archetype, regulation, count(*)::BIGINT AS decks, count(*) FILTER (WHERE lost = 0)::BIGINT AS decks_untouched,
+           {pct_sql("sum(lost)", "sum(copies)")} AS lost_share
+    FROM lost GROUP BY 1, 2, 3""")

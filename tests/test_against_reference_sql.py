@@ -100,6 +100,10 @@ JOB_CASES = {
     "deck_choice_by_period": R.DECK_CHOICE_BY_PERIOD_SQL,
     "top_cut_conversion": R.TOP_CUT_CONVERSION_SQL,
     "suggest_missing_labels": R.SUGGEST_MISSING_LABELS_SQL,
+    "match_result_history": R.MATCH_RESULT_HISTORY_SQL,
+    "pages_to_refetch": R.PAGES_TO_REFETCH_SQL,
+    "typical_decklists": R.TYPICAL_DECKLISTS_SQL,
+    "rotation_impact": R.ROTATION_IMPACT_SQL,
     "stream_match_upsert": R.MERGE_MATCH_LOADS_SQL,
     "stream_archetype_stats": R.ARCHETYPE_STATS_SQL,
 }
