@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metaforge.operators.dedup import latest_per_key
-from metaforge.sources.tables import RAW_KEYS
+from metaforge.sources.tables import RAW_KEYS, fresh_dir, remove_dir
 from metaforge.streaming.keyed_table import PARTS, KeyedTable, name_of_batch
 
 KEYS = RAW_KEYS["participant_matches"]
@@ -43,16 +43,18 @@ def apply_loads(log: DataFrame, folder: str, parts: int = PARTS) -> None:
     history is the same. Reports that it already holds touch no file. After a
     stop, apply the same log again before any other.
     """
-    table = KeyedTable(log.sparkSession, folder, KEYS, parts)
-    reports, stored = one_per_load(log), table.read()
-    new = reports if stored is None else reports.subtract(stored.select(*REPORT))
-    if new.isEmpty():
-        return
+    spark = log.sparkSession
+    table, staged = KeyedTable(spark, folder, KEYS, parts), fresh_dir(spark, "match-reports")
+    one_per_load(log).write.parquet(staged)
+    reports, stored = spark.read.parquet(staged), table.read()
 
     def merged(known: DataFrame | None) -> DataFrame:
         return number_versions(reports if known is None else one_per_load(known.select(*REPORT).unionByName(reports)))
 
-    table.merge(new, name_of_batch(reports, 0), merged)
+    new = reports if stored is None else reports.subtract(stored.select(*REPORT))
+    if not new.isEmpty():
+        table.merge(new, name_of_batch(reports, 0), merged)
+    remove_dir(spark, staged)
 
 
 def result_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,9 +135,15 @@ def write_jsonl(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.json(path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def _file(spark: SparkSession, path: str):
+    """A path and the file system that it lies in."""
     file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(file)
+    return file, file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file, system = _file(spark, path)
+    return system.exists(file)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -177,7 +183,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+# Folders that fresh_dir named in this process: the only ones that may be removed.
+_MADE: set[str] = set()
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one run's outputs."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(path)
+    return path
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate folder that nothing reads any more. It must come from ``fresh_dir`` in this process."""
+    if path not in _MADE:
+        raise ValueError(f"not an intermediate folder of this run: {path}")
+    file, system = _file(spark, path)
+    system.delete(file, True)
+    _MADE.discard(path)

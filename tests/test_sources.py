@@ -2,8 +2,10 @@
 
 import tempfile
 
+import pytest
+
 from metaforge.sources import seeds
-from metaforge.sources.tables import RAW_SCHEMAS, read_jsonl, read_raw, write_jsonl
+from metaforge.sources.tables import RAW_SCHEMAS, exists, fresh_dir, read_jsonl, read_raw, remove_dir, write_jsonl
 from tests.compare import rows_of_spark
 
 
@@ -34,3 +36,14 @@ def test_jsonl_batches_keep_nested_decklists(spark, root):
     write_jsonl(decks, path)
     back = read_jsonl(spark, path, RAW_SCHEMAS["participant_deck"])
     assert rows_of_spark(back) == rows_of_spark(decks)
+
+
+def test_only_own_intermediate_folders_are_removed(spark):
+    own, other = fresh_dir(spark, "own"), tempfile.mkdtemp(prefix="other-")
+    spark.range(3).write.parquet(own)
+    remove_dir(spark, own)
+    assert not exists(spark, own)
+    for path in (other, own):
+        with pytest.raises(ValueError):
+            remove_dir(spark, path)
+    assert exists(spark, other)
