@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from metaforge.llm import bpe, leaks, lines, near_copies, quality
 from metaforge.llm.queries import byte_bpe_file, read
-from metaforge.sources.tables import fresh_dir
+from metaforge.sources.tables import fresh_dir, remove_dir
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -46,10 +46,13 @@ STAGES = [("quality classifier", keep_prose), ("line dedup", drop_repeated_lines
 
 
 def run(spark: SparkSession, base: str) -> DataFrame:
-    """All stages over the documents of ``base``, each written to the shared folder for the next."""
-    docs = read(spark, base, "documents")
+    """All stages over the documents of ``base``, each written to the shared folder for the next and removed after it."""
+    docs, before = read(spark, base, "documents"), None
     for name, stage in STAGES[:-1]:
         path = fresh_dir(spark, "corpus")
         stage(spark, docs, base).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            remove_dir(spark, before)
+        before = path
     return STAGES[-1][1](spark, docs, base)
