@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metaforge.operators.sizing import broadcast_if_bounded
@@ -14,6 +14,23 @@ MAX_BROADCAST_RULES = 200_000
 _SCORE_SHIFT = 1 << 40
 
 
+def _rank(order: str, second: str) -> Column:
+    """Among the rules that a basket satisfies, the one of the smallest rank labels it."""
+    return F.when(F.col(second).isNull(), F.lit(_SCORE_SHIFT)).otherwise(F.lit(0)) + F.col(order)
+
+
+def _satisfied(items: DataFrame, rules: DataFrame, small: bool, basket: str, item: str, first: str, second: str, order: str) -> DataFrame:
+    """``basket`` and ``_rank`` of each rule that the basket satisfies."""
+    needs = rules.select(
+        _rank(order, second).alias("_rank"), F.array_distinct(F.array_compact(F.array(first, second))).alias("_cards")
+    ).distinct().select("_rank", F.size("_cards").alias("_needed"), F.explode("_cards").alias("_card"))
+    held = items.select(basket, F.col(item).alias("_card")).distinct()
+    found = held.join(F.broadcast(needs) if small else needs, "_card", "inner").groupBy(basket, "_rank", "_needed").agg(
+        F.count("*").alias("_found")
+    )
+    return found.filter(F.col("_found") == F.col("_needed")).select(basket, "_rank")
+
+
 def classify_baskets(
     items: DataFrame,
     rules: DataFrame,
@@ -38,26 +55,31 @@ def classify_baskets(
     partitions: the rule side is broadcast after a size check, and both
     aggregations group by the basket. Work per basket is linear in its items.
     """
-    ranked = rules.distinct().select(
-        F.col(order).alias("_order"),
-        F.col(first).alias("_first"),
-        F.col(second).alias("_second"),
-        *[F.col(c) for c in labels],
-    ).withColumn(
-        "_rank",
-        F.when(F.col("_second").isNull(), F.lit(_SCORE_SHIFT)).otherwise(F.lit(0)) + F.col("_order"),
-    )
-    needs = ranked.select(
-        "_rank", F.array_distinct(F.array_compact(F.array("_first", "_second"))).alias("_cards")
-    ).select("_rank", F.size("_cards").alias("_needed"), F.explode("_cards").alias("_card"))
     _, small = broadcast_if_bounded(rules, MAX_BROADCAST_RULES)
-    needs_side = F.broadcast(needs) if small else needs
-    label_side = ranked.select("_rank", *labels)
-    label_side = F.broadcast(label_side) if small else label_side
+    best = _satisfied(items, rules, small, basket, item, first, second, order).groupBy(basket).agg(F.min("_rank").alias("_rank"))
+    label_side = rules.select(_rank(order, second).alias("_rank"), *labels).distinct()
+    return best.join(F.broadcast(label_side) if small else label_side, "_rank", "inner").select(basket, *labels)
 
-    held = items.select(basket, F.col(item).alias("_card")).distinct()
-    found = held.join(needs_side, "_card", "inner").groupBy(basket, "_rank", "_needed").agg(
-        F.count("*").alias("_found")
-    )
-    best = found.filter(F.col("_found") == F.col("_needed")).groupBy(basket).agg(F.min("_rank").alias("_rank"))
-    return best.join(label_side, "_rank", "inner").select(basket, *labels)
+
+def rule_coverage(
+    items: DataFrame,
+    rules: DataFrame,
+    basket: str = "participant_id",
+    item: str = "card_name",
+    first: str = "card_name_1",
+    second: str = "card_name_2",
+    order: str = "rule_order",
+) -> DataFrame:
+    """``rules`` with the number of baskets that each satisfies and labels: ``decks_matched`` and ``decks_labelled``.
+
+    Rules hold and win as in ``classify_baskets``. A rule that matches but never
+    labels is shadowed by better ones, such as an earlier copy of itself; one
+    that matches nothing gets 0 twice. The winner of a basket is found where its
+    items are, and counts are summed before they move.
+    """
+    _, small = broadcast_if_bounded(rules, MAX_BROADCAST_RULES)
+    labels_it = F.col("_rank") == F.min("_rank").over(Window.partitionBy(basket))
+    counts = _satisfied(items, rules, small, basket, item, first, second, order).withColumn("_labels", labels_it).groupBy("_rank").agg(
+        F.count("*").alias("decks_matched"), F.count_if("_labels").alias("decks_labelled"))
+    return rules.withColumn("_rank", _rank(order, second)).join(counts, "_rank", "left").fillna(
+        0, ["decks_matched", "decks_labelled"]).drop("_rank")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from metaforge.plans import ingest as ingest_job
 from metaforge.operators.centroids import most_similar_label
-from metaforge.plans import decks, gaps, games, history, loads, marts, metrics, quality, rebuild, refresh, replay, suggestions
+from metaforge.operators.classify import rule_coverage as coverage_of_rules
+from metaforge.plans import card_effects, decks, gaps, games, history, loads, marts, metrics, quality, rebuild, refresh, replay, suggestions
 from metaforge.plans.models import MaterializedModels, Models
 from metaforge.sources import pages as P
 from metaforge.sources.seeds import RELEASE_HEADERS, write_seed
@@ -269,6 +270,22 @@ def rotation_impact(spark: SparkSession, base: str) -> DataFrame:
     return decks.rotation_impact(_shared(spark, base), _written(spark, "rotation"))
 
 
+def card_pairings(spark: SparkSession, base: str) -> DataFrame:
+    """Which cards are played together more or less often than by chance."""
+    return card_effects.card_pairings(_models(spark, base), _written(spark, "pairings"))
+
+
+def card_win_effects(spark: SparkSession, base: str) -> DataFrame:
+    """What each card itself adds to the odds of winning."""
+    return card_effects.card_win_effects(_models(spark, base), _written(spark, "win-effects"))
+
+
+def rule_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """How many decks each classification rule matches and labels."""
+    m = _models(spark, base)
+    return coverage_of_rules(m.deck_lines.withColumnRenamed("name", "card_name"), m.raw.rules)
+
+
 # ---------------------------------------------------------------- games and ratings
 
 def reconcile_games(spark: SparkSession, base: str) -> DataFrame:

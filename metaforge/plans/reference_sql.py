@@ -547,3 +547,17 @@ ROTATION_IMPACT_SQL = with_models(f"""
     SELECT set_name, archetype, regulation, count(*)::BIGINT AS decks, count(*) FILTER (WHERE lost = 0)::BIGINT AS decks_untouched,
            {pct_sql("sum(lost)", "sum(copies)")} AS lost_share
     FROM lost GROUP BY 1, 2, 3""")
+
+CARD_PAIRINGS_SQL = with_models("""
+    WITH names AS (SELECT * FROM deck_names WHERE name IS NOT NULL),
+    held AS (SELECT name, count(*) AS decks FROM names GROUP BY 1),
+    pairs AS (SELECT a.name AS card_1, b.name AS card_2, count(*) AS decks_together
+              FROM names a JOIN names b ON a.participant_id = b.participant_id AND a.name < b.name GROUP BY 1, 2)
+    SELECT card_1, card_2, decks_together, h1.decks AS decks_with_card_1, h2.decks AS decks_with_card_2,
+           (decks_together * (SELECT count(DISTINCT participant_id) FROM names))::DOUBLE / (h1.decks * h2.decks) AS lift
+    FROM pairs JOIN held h1 ON h1.name = card_1 JOIN held h2 ON h2.name = card_2""")
+
+RULE_COVERAGE_SQL = with_models("""
+    WITH hits AS (SELECT rule_order, row_number() OVER (PARTITION BY participant_id ORDER BY score DESC, rule_order) AS place FROM rule_hits)
+    SELECT r.*, count(place)::BIGINT AS decks_matched, count(*) FILTER (WHERE place = 1)::BIGINT AS decks_labelled
+    FROM archetype_rules r LEFT JOIN hits USING (rule_order) GROUP BY ALL""")

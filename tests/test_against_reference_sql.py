@@ -104,6 +104,8 @@ JOB_CASES = {
     "pages_to_refetch": R.PAGES_TO_REFETCH_SQL,
     "typical_decklists": R.TYPICAL_DECKLISTS_SQL,
     "rotation_impact": R.ROTATION_IMPACT_SQL,
+    "card_pairings": R.CARD_PAIRINGS_SQL,
+    "rule_coverage": R.RULE_COVERAGE_SQL,
     "stream_match_upsert": R.MERGE_MATCH_LOADS_SQL,
     "stream_archetype_stats": R.ARCHETYPE_STATS_SQL,
 }
