@@ -1,5 +1,8 @@
 """Seed CSV files and JSON-lines batches read back exactly."""
 
+import os
+import subprocess
+import sys
 import tempfile
 
 import pytest
@@ -47,3 +50,16 @@ def test_only_own_intermediate_folders_are_removed(spark):
         with pytest.raises(ValueError):
             remove_dir(spark, path)
     assert exists(spark, other)
+
+
+def test_a_local_session_without_a_checkpoint_folder_gets_one():
+    """In a process of its own, since the setting is read when a session starts."""
+    code = ("from pyspark.sql import SparkSession\n"
+            "from metaforge.sources.tables import fresh_dir\n"
+            "spark = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+            "folders = [fresh_dir(spark, 'x'), fresh_dir(spark, 'x')]\n"
+            "assert folders[0] != folders[1]\n"
+            "for folder in folders:\n"
+            "    spark.range(1).write.parquet(folder)\n")
+    environment = os.environ | {"SPARK_CONF_DIR": tempfile.mkdtemp(prefix="no-settings-"), "PYTHONPATH": os.pathsep.join(sys.path)}
+    subprocess.run([sys.executable, "-c", code], env=environment, check=True, timeout=300)
