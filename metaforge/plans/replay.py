@@ -30,10 +30,13 @@ def load_changes(log: DataFrame, keys: list[str]) -> DataFrame:
     rows of a key in one load the greatest row id counts. NULL is a key value.
     A key is changed if any column but the load and row id differs from its row
     in the load before; NULL equals NULL, and lists compare in order. Rows are
-    compared by a hash, so card lists aren't shuffled.
+    compared by a hash, so card lists aren't shuffled. Rows move once, to where
+    their key is; copies have the same key and meet there too.
     """
     content = F.to_json(F.struct(*(c for c in log.columns if c not in ("_load_id", "_row_id"))), {"ignoreNullFields": "false"})
-    rows = log.select(*keys, "_load_id", "_row_id", F.sha2(content, 256).alias("content")).dropDuplicates(["_load_id", "_row_id"])
+    digest = F.substring(F.unhex(F.sha2(content, 256)), 1, 16)
+    rows = log.select(*keys, "_load_id", "_row_id", digest.alias("content")).repartition(*keys).dropDuplicates(
+        [*keys, "_load_id", "_row_id"])
     per_load = rows.groupBy(*keys, "_load_id").agg(F.count("*").alias("rows"), F.max_by("content", "_row_id").alias("content"))
     before = F.lag("content").over(Window.partitionBy(*keys).orderBy("_load_id"))
     return per_load.withColumn("before", before).groupBy(F.col("_load_id").alias("load_id")).agg(

@@ -15,7 +15,7 @@ from metaforge.operators.asof import next_period
 from metaforge.plans import games, ingest, metrics, queries, replay, suggestions
 from metaforge.plans.models import Models
 from metaforge.sources.seeds import RELEASE_HEADERS, read_release_seed, read_rule_seed, write_seed
-from metaforge.sources.tables import RAW_KEYS, is_complete
+from metaforge.sources.tables import RAW_KEYS, is_complete, read_jsonl
 from tests.builders import deck, match, raw, release, rule, tournament
 from tests.compare import rows_of_spark
 
@@ -54,6 +54,21 @@ def test_null_keys_and_card_order_in_changes(spark):
     assert sorted(tuple(r)[2:] for r in changes.collect()) == [(0, 0, 1), (0, 1, 0), (1, 0, 0)]
 
 
+def test_staged_batches_take_less_disk_than_their_text(spark, tmp_path):
+    cards = [(f"Fox {i}", f"ABC-{i}", 1, "creature") for i in range(20)]
+    log = raw(spark, decks=[deck(f"p{i}", E1, cards, load=f"{i % 2}.0") for i in range(200)]).decks
+    replay.stage_batches(log, str(tmp_path / "decks"))
+    text = log.select(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0]
+    assert sum(f.stat().st_size for f in (tmp_path / "decks").rglob("part-*")) < text / 4
+    assert rows_of_spark(read_jsonl(spark, str(tmp_path / "decks"), log.schema).drop("load")) == rows_of_spark(log)
+
+
+def test_rows_move_once_to_be_compared_with_the_load_before(spark):
+    changes = replay.load_changes(raw(spark, matches=[match(E1, 1, "ann", "bob", "WIN")]).matches, RAW_KEYS["participant_matches"])
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 2  # by key, and the counts by load
+
+
 def test_replay_goes_on_after_a_stop(spark, root, monkeypatch):
     out = tempfile.mkdtemp(prefix="replay-")
     changes = replay.load_changes
