@@ -79,3 +79,11 @@ def test_every_kind_of_check_finds_its_planted_fault(spark):
     assert failing == {"not_null:dim_tournaments:tournament_id",
                        "unique_combination:monthly_meta_shifts:tournament_month,archetype",
                        "assertion:check_creature_codes_present:", "assertion:check_single_card_identity:"}
+
+
+def test_repeated_keys_are_reported_as_text_whatever_their_form(spark):
+    values = ["0a1b", "0a1b", "0A1B", "0A1B", "abc", "abc", "", "", "0a1c", None, None]
+    twice = spark.createDataFrame([(v,) for v in values], "player_name string")
+    tables = quality.ModelTables(_clean(spark), {"player_lifetime_stats": twice})
+    found = quality.check_unique(tables).filter(F.col("model") == "player_lifetime_stats").collect()
+    assert {(r.value, r.occurrences) for r in found} == {("0a1b", 2), ("0A1B", 2), ("abc", 2), ("", 2)}
