@@ -12,27 +12,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metaforge.operators.dedup import latest_per_key
+from metaforge.operators.sizing import broadcast_if_bounded
 from metaforge.sources.tables import RAW_KEYS, fresh_dir, remove_dir
-from metaforge.streaming.keyed_table import PARTS, KeyedTable, name_of_batch
+from metaforge.streaming.keyed_table import PARTS, SLICE, KeyedTable, name_of_batch
 
 KEYS = RAW_KEYS["participant_matches"]
 REPORT = [*KEYS, "p2", "result", "_load_id", "_row_id"]
+# Load ids up to this many are broadcast to the stored reports.
+MAX_BROADCAST_LOADS = 1_000_000
 HISTORY_SCHEMA = "tournament string, round string, p1 string, version int, p2 string, result string, valid_from string, valid_to string"
 
 
-def one_per_load(reports: DataFrame) -> DataFrame:
-    """What each load says about a key: its row with the greatest row id."""
-    return latest_per_key(reports.select(*REPORT), [*KEYS, "_load_id"], [F.desc("_row_id")])
+def one_per_load(reports: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """What each load says about a key: its row with the greatest row id. ``by`` names columns that the key determines."""
+    return latest_per_key(reports.select(*by, *REPORT), [*by, *KEYS, "_load_id"], [F.desc("_row_id")])
 
 
-def number_versions(reports: DataFrame) -> DataFrame:
+def number_versions(reports: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Each report with the version it belongs to; a new one starts where opponent or result differ from the load before."""
-    in_order = Window.partitionBy(*KEYS).orderBy("_load_id")
-    later = Window.partitionBy(*KEYS).orderBy(F.desc("_load_id")).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*by, *KEYS).orderBy("_load_id")
+    later = Window.partitionBy(*by, *KEYS).orderBy(F.desc("_load_id")).rowsBetween(Window.unboundedPreceding, -1)
     said = F.struct("p2", "result")
     start = F.when(~said.eqNullSafe(F.lag(said).over(in_order)), F.col("_load_id"))
     return reports.withColumn("start", start).select(
-        *REPORT, F.count("start").over(in_order).cast("int").alias("version"),
+        *by, *REPORT, F.count("start").over(in_order).cast("int").alias("version"),
         F.max("start").over(in_order).alias("valid_from"), F.min("start").over(later).alias("valid_to"))
 
 
@@ -43,17 +46,24 @@ def apply_loads(log: DataFrame, folder: str, parts: int = PARTS) -> None:
     history is the same. Reports that it already holds touch no file. After a
     stop, apply the same log again before any other.
     """
-    spark = log.sparkSession
-    table, staged = KeyedTable(spark, folder, KEYS, parts), fresh_dir(spark, "match-reports")
-    one_per_load(log).write.parquet(staged)
-    reports, stored = spark.read.parquet(staged), table.read()
+    spark, log = log.sparkSession, log.select(*REPORT)
+    table = KeyedTable(spark, folder, KEYS, parts)
+    stored, batch = table.read(), name_of_batch(log, 0)
 
     def merged(known: DataFrame | None) -> DataFrame:
-        return number_versions(reports if known is None else one_per_load(known.select(*REPORT).unionByName(reports)))
+        rows = log if known is None else known.select(*REPORT).unionByName(log)
+        return number_versions(one_per_load(table.spread(rows), (SLICE,)), (SLICE,))
 
-    new = reports if stored is None else reports.subtract(stored.select(*REPORT))
+    if stored is None:
+        table.merge(log, batch, merged)
+        return
+    staged = fresh_dir(spark, "new-reports")
+    # A known report comes from a load of the same id, so no others are compared.
+    loads, _ = broadcast_if_bounded(log.select("_load_id").distinct(), MAX_BROADCAST_LOADS)
+    one_per_load(log).subtract(stored.select(*REPORT).join(loads, "_load_id", "left_semi").select(*REPORT)).select(*KEYS).write.parquet(staged)
+    new = spark.read.parquet(staged)
     if not new.isEmpty():
-        table.merge(new, name_of_batch(reports, 0), merged)
+        table.merge(new, batch, merged)
     remove_dir(spark, staged)
 
 
