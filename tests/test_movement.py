@@ -20,3 +20,12 @@ def test_reports_move_once_to_be_versioned(spark, tmp_path):
     versions = history.number_versions(history.one_per_load(table.spread(log), (SLICE,)), (SLICE,))
     assert _plan(versions).count("Exchange hashpartitioning") == 1
     assert versions.filter(F.col(SLICE).isNotNull()).count() == 1
+
+
+def test_a_batch_moves_once_to_be_merged(spark, tmp_path):
+    keys = RAW_KEYS["participant_matches"]
+    stored = frame(spark, "participant_matches", [match("e", 1, "ann", "bob", "LOSS", load="1.0")])
+    batch = frame(spark, "participant_matches", [match("e", 1, "ann", "bob", "WIN", load="2.0")])
+    merged = KeyedTable(spark, str(tmp_path), keys).upserted(stored, batch, keys)
+    assert _plan(merged).count("Exchange hashpartitioning") == 1
+    assert [r.result for r in merged.collect()] == ["WIN"]
