@@ -29,3 +29,11 @@ def test_a_batch_moves_once_to_be_merged(spark, tmp_path):
     merged = KeyedTable(spark, str(tmp_path), keys).upserted(stored, batch, keys)
     assert _plan(merged).count("Exchange hashpartitioning") == 1
     assert [r.result for r in merged.collect()] == ["WIN"]
+
+
+def test_cards_that_no_rule_names_are_not_gathered(spark):
+    cards = [("Fox", None, 1, "trainer"), ("Net", None, 1, "trainer"), ("Fox", None, 2, "trainer")]
+    m = Models(raw(spark, decks=[deck("ann", "e", cards)], rules=[rule(1, "Fox", None, "Foxes", "plain")]))
+    cards_side = _plan(m.dim_deck_archetypes).split("BroadcastHashJoin")[-1].split("BroadcastExchange")[0]
+    assert "Aggregate" not in cards_side
+    assert [r.archetype for r in m.dim_deck_archetypes.collect()] == ["Foxes"]
