@@ -37,3 +37,10 @@ def test_cards_that_no_rule_names_are_not_gathered(spark):
     cards_side = _plan(m.dim_deck_archetypes).split("BroadcastHashJoin")[-1].split("BroadcastExchange")[0]
     assert "Aggregate" not in cards_side
     assert [r.archetype for r in m.dim_deck_archetypes.collect()] == ["Foxes"]
+
+
+def test_more_decks_are_divided_into_more_parts(spark, root, monkeypatch):
+    monkeypatch.setattr(models, "DECKS_PER_PART", 5)
+    m = Models.from_dir(spark, f"{root}/sf0.001")
+    assert m.parts == m.raw.decks.count() // 5 + 1
+    assert f", {m.parts}), REPARTITION_BY_NUM" in _plan(queries.rule_coverage(spark, f"{root}/sf0.001"))
