@@ -44,3 +44,4 @@ def test_more_decks_are_divided_into_more_parts(spark, root, monkeypatch):
     m = Models.from_dir(spark, f"{root}/sf0.001")
     assert m.parts == m.raw.decks.count() // 5 + 1
     assert f", {m.parts}), REPARTITION_BY_NUM" in _plan(queries.rule_coverage(spark, f"{root}/sf0.001"))
+    assert f", {m.parts}), REPARTITION_BY_NUM" in _plan(queries.global_card_inclusion(spark, f"{root}/sf0.001"))
