@@ -45,3 +45,14 @@ def test_more_decks_are_divided_into_more_parts(spark, root, monkeypatch):
     assert m.parts == m.raw.decks.count() // 5 + 1
     assert f", {m.parts}), REPARTITION_BY_NUM" in _plan(queries.rule_coverage(spark, f"{root}/sf0.001"))
     assert f", {m.parts}), REPARTITION_BY_NUM" in _plan(queries.global_card_inclusion(spark, f"{root}/sf0.001"))
+
+
+#: Jobs of many branches, none of which may go back to the loaded decks and matches.
+READ_ONCE = ["matchup_suggestions"]
+
+
+@pytest.mark.parametrize("name", READ_ONCE)
+def test_loaded_decks_and_matches_are_read_once(spark, root, name):
+    plan = _plan(getattr(queries, name)(spark, f"{root}/sf0.001"))
+    assert "participant_matches" not in plan and "participant_deck" not in plan
+    assert "Exchange hashpartitioning(participant_id" not in plan
