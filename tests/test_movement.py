@@ -48,7 +48,7 @@ def test_more_decks_are_divided_into_more_parts(spark, root, monkeypatch):
 
 
 #: Jobs of many branches, none of which may go back to the loaded decks and matches.
-READ_ONCE = ["matchup_suggestions", "card_lift_without_staples", "metrics_matchup_suggestions", "backtest_suggestions", "check_not_null"]
+READ_ONCE = ["matchup_suggestions", "card_lift_without_staples", "metrics_matchup_suggestions", "backtest_suggestions", "check_not_null", "suggest_missing_labels"]
 
 
 @pytest.mark.parametrize("name", READ_ONCE)
