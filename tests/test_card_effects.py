@@ -6,6 +6,7 @@ import tempfile
 import numpy as np
 import pytest
 
+from metaforge.operators import effects
 from metaforge.operators.classify import rule_coverage
 from metaforge.plans import card_effects
 from metaforge.plans.models import Models
@@ -85,6 +86,16 @@ def test_effects_without_games(spark, keep):
     assert [tuple(r) for r in card_effects.card_win_effects(m, keep).collect()] == [("Fox", 0, 1.0)]
 
 
+def test_more_contests_are_divided_into_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(effects, "CONTESTS_PER_PART", 10)
+    n = 10 * spark.sparkContext.defaultParallelism + 25
+    contests = spark.range(n).selectExpr("array('Fox') AS only_first", "array('Owl') AS only_second", "id % 4 > 0 AS first_won").coalesce(1)
+    assert effects._divided(contests, n).rdd.getNumPartitions() == n // 10 + 1
+    assert effects._divided(contests, 10).rdd.getNumPartitions() == 1
+    weights = {r.item: r.weight for r in effects.item_weights(contests).collect()}
+    assert weights["Fox"] == pytest.approx(-weights["Owl"]) and weights["Fox"] > 0
+
+
 def test_dead_and_shadowed_rules_show(spark):
     rules = [rule(1, "Fox", None, "Foxes", "plain"), rule(2, "Fox", "Owl", "Foxes", "owl"), rule(3, "Owl", "Fox", "Owls", "fox"),
              rule(4, "Fox", None, "Foxes", "copy"), rule(5, "Elk", None, "Elks", "plain"), rule(6, "Owl", "Owl", "Owls", "plain")]
