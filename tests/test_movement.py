@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from metaforge.plans import history, models, queries
+from metaforge.plans import history, loads, models, queries
 from metaforge.plans.models import Models
-from metaforge.sources.tables import RAW_KEYS
+from metaforge.sources.tables import RAW_KEYS, RawTables, write_bucketed
 from metaforge.streaming.keyed_table import SLICE, KeyedTable
 from tests.builders import deck, frame, match, raw, rule
 
@@ -31,6 +31,23 @@ def test_a_batch_moves_once_to_be_merged(spark, tmp_path):
     assert [r.result for r in merged.collect()] == ["WIN"]
 
 
+def test_models_start_from_merged_rows_where_they_lie(spark, tmp_path):
+    old, new = ([match("e", 1, "ann", "bob", r, load=load)] for r, load in (("LOSS", "1.0"), ("WIN", "2.0")))
+    lists = [[deck("ann", "e", [(card, None, 1, "trainer")], load=load)] for card, load in (("Fox", "1.0"), ("Net", "2.0"))]
+    stored, batch = raw(spark, decks=lists[0], matches=old), raw(spark, decks=lists[1], matches=new)
+    merged = {}
+    for table, rows, before in (("participant_deck", batch.decks, stored.decks), ("participant_matches", batch.matches, stored.matches)):
+        write_bucketed(loads.merge_by_participant(rows, table, before, 4), str(tmp_path / table), f"merged_{table}", 4, "participant_id")
+        merged[table] = spark.table(f"merged_{table}")
+        assert merged[table].count() == 1
+    m = Models(RawTables(stored.tournaments, stored.participants, *merged.values(), stored.rules, stored.releases), 4)
+    assert "Exchange" not in _plan(m.latest_decks) and "Exchange" not in _plan(m.fct_matches)
+    assert [r.decklist[0].name for r in m.latest_decks.collect()] == ["Net"]
+    assert [r.result for r in m.fct_matches.collect()] == ["WIN"]
+    for table in merged:
+        spark.sql(f"DROP TABLE merged_{table}")
+
+
 def test_cards_that_no_rule_names_are_not_gathered(spark):
     cards = [("Fox", None, 1, "trainer"), ("Net", None, 1, "trainer"), ("Fox", None, 2, "trainer")]
     m = Models(raw(spark, decks=[deck("ann", "e", cards)], rules=[rule(1, "Fox", None, "Foxes", "plain")]))
