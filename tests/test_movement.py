@@ -73,3 +73,15 @@ def test_loaded_decks_and_matches_are_read_once(spark, root, name):
     plan = _plan(getattr(queries, name)(spark, f"{root}/sf0.001"))
     assert "participant_matches" not in plan and "participant_deck" not in plan
     assert "Exchange hashpartitioning(participant_id" not in plan
+
+
+def test_counts_of_difficult_matchups_stay_with_their_participants(spark, root):
+    """Also when tables are too large to be broadcast unasked."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(queries.card_lift_in_matchups(spark, f"{root}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning(participant_id" not in plan
